@@ -88,7 +88,16 @@ def rfm_segments(scores: DataFrame, labels: Mapping[str, str] | None = None) ->
 
 def rfm_mart(ev: DataFrame) -> DataFrame:
     """The RFM mart: metrics, scores and segment per buyer."""
-    out = rfm_segments(rfm_scores(rfm_metrics(ev)))
+    return score_and_segment(rfm_metrics(ev))
+
+
+def score_and_segment(metrics: DataFrame) -> DataFrame:
+    """The RFM mart from per-buyer metrics (see :func:`rfm_metrics`).
+
+    The cut points read the metrics several times, so pass a materialised
+    metrics table when the metrics come from a long plan.
+    """
+    out = rfm_segments(rfm_scores(metrics))
     return out.select(*RFM_COLUMNS, "f_score", "m_score", "r_score", "rfm_segment")
 
 

@@ -17,7 +17,15 @@ from shoplens.operators import profile as P
 from shoplens.operators import quality as Q
 from shoplens.operators import retention as R
 from shoplens.operators import rfm as RF
-from shoplens.plans.common import detail_events, parsed_events, raw_events, with_detail, write_table
+from shoplens.plans.common import (
+    buyer_metrics,
+    detail_events,
+    parsed_events,
+    raw_events,
+    rfm_table,
+    with_detail,
+    write_table,
+)
 from shoplens.plans.marts import ACTIVE_DAYS_SQL, RFM_MART_SQL, RFM_METRICS_SQL_BODY, RFM_SCORES_SQL_BODY
 
 # ---------------------------------------------------------------- funnels
@@ -339,7 +347,7 @@ RFM_METRICS_SQL = with_detail(RFM_METRICS_SQL_BODY + "SELECT * FROM metrics")
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quintile scores per buyer, ties never split."""
-    return RF.rfm_scores(RF.rfm_metrics(detail_events(spark, root)))
+    return RF.rfm_scores(buyer_metrics(spark, root))
 
 
 RFM_SCORES_SQL = with_detail(
@@ -349,7 +357,7 @@ RFM_SCORES_SQL = with_detail(
 
 
 def _rfm_mart(spark: SparkSession, root: str) -> DataFrame:
-    return RF.rfm_mart(detail_events(spark, root))
+    return rfm_table(spark, root)
 
 
 def segment_shares(spark: SparkSession, root: str) -> DataFrame:

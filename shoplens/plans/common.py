@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.clean import clean_events, parse_and_flag
-from shoplens.session import fresh_dir, use_utc
+from shoplens.operators.rfm import rfm_metrics, score_and_segment
+from shoplens.session import cut_lineage, fresh_dir, use_utc
 from shoplens.sources.files import parquet_sink, partitioned_sink, read_table
 from shoplens.sources.schema import RAW_COLUMNS
 
@@ -33,6 +34,21 @@ def parsed_events(spark: SparkSession, root: str) -> DataFrame:
     return parse_and_flag(raw_events(spark, root))
 
 
+def buyer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per-buyer recency, frequency and money, materialised once.
+
+    The table has one row per buyer, far smaller than the log, and the exact
+    cut points read it several times; a checkpoint in the shared folder
+    keeps each read from repeating the deduplication of the raw log.
+    """
+    return cut_lineage(rfm_metrics(detail_events(spark, root)))
+
+
+def rfm_table(spark: SparkSession, root: str) -> DataFrame:
+    """The RFM mart rows (metrics, scores, segment) over materialised metrics."""
+    return score_and_segment(buyer_metrics(spark, root))
+
+
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared area and return it as read back."""
     spark = df.sparkSession
@@ -45,6 +61,21 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     return back.select(*df.columns)
 
 
+# SQL (DuckDB dialect) reading event time text as a UTC instant in its two
+# accepted spellings; anything else gives NULL.
+EVENT_TIMESTAMP_SQL = r"""CASE
+        WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}} UTC')
+          THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S UTC')
+        WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}Z')
+          THEN try_strptime({t}, '%Y-%m-%dT%H:%M:%S.%gZ')
+      END"""
+
+
+def event_timestamp_sql(text: str) -> str:
+    """The DuckDB expression parsing the time text column ``text``."""
+    return EVENT_TIMESTAMP_SQL.format(t=text)
+
+
 # SQL (DuckDB dialect) for the detail table: one row per distinct raw row,
 # the time text read as UTC in its two accepted spellings, the day, and the
 # illegal-price flag. Used as the first common table expression of the
@@ -55,13 +86,7 @@ detail AS (
          CAST(d.event_timestamp AS DATE) AS dt,
          CASE WHEN d.price <= 0 THEN 1 ELSE 0 END AS price_is_illegal
   FROM (
-    SELECT u.*,
-      CASE
-        WHEN regexp_full_match(u.event_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC')
-          THEN try_strptime(u.event_time, '%Y-%m-%d %H:%M:%S UTC')
-        WHEN regexp_full_match(u.event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z')
-          THEN try_strptime(u.event_time, '%Y-%m-%dT%H:%M:%S.%gZ')
-      END AS event_timestamp
+    SELECT u.*, """ + event_timestamp_sql("u.event_time") + r""" AS event_timestamp
     FROM (
       SELECT DISTINCT event_time, event_type, product_id, category_id, category_code,
                       brand, price, user_id, user_session

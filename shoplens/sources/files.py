@@ -57,10 +57,18 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def write_raw_csv(raw: DataFrame, path: str) -> None:
     """Write raw rows as headed UTF-8 CSV, NULL as an empty field, replacing ``path``.
 
-    Doubles are written in round-trip form, NaN as ``NaN``, so reading back
-    with :func:`csv_scan` returns the same values.
+    Doubles are written in round-trip form, NaN as ``NaN``, and text keeps
+    its leading and trailing blanks (Spark trims them by default), so
+    reading back with :func:`csv_scan` returns the same values.
     """
-    raw.select(*RAW_COLUMNS).write.mode("overwrite").option("header", True).csv(path)
+    (
+        raw.select(*RAW_COLUMNS)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:

@@ -41,7 +41,15 @@ def report_csv_export(df: DataFrame, path: str, decimals: int = 6) -> None:
     out = df.select(*cols)
     first = out.columns[0]
     out = out.withColumnRenamed(first, BOM + first)
-    out.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (
+        out.coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def report_json_export(df: DataFrame, path: str, meta: Mapping[str, str]) -> None:
