@@ -35,56 +35,74 @@ def approx_quantiles(x: Column | str, probs: Sequence[float], accuracy: int = AP
 def exact_quantiles(df: DataFrame, x: str, probs: Sequence[float], accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """One row, column ``quantiles``: exact quantiles of ``x`` at ``probs``.
 
-    NULL and NaN are ignored; an empty input gives NULL entries. All steps
-    are lazy DataFrame operations: the sketch and the counts below each band
-    are scalar subqueries, and only rows inside the bands are shuffled to the
-    ranking window, partitioned by quantile.
+    NULL and NaN are ignored; an empty input gives NULL entries.
     """
+    return exact_quantiles_by_column(df, [x], probs, accuracy).select(F.col(x).alias("quantiles"))
+
+
+def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """One row with, per column of ``cols``, the array of its exact quantiles at ``probs``.
+
+    All columns share three passes over ``df``: one sketch aggregate that
+    brackets every answer in a narrow band of values, one aggregate that
+    counts the rows below each band, and one pass that ranks only the rows
+    inside the bands (a window partitioned by column and quantile). The first
+    two are scalar subqueries, so everything stays lazy and nothing but the
+    final row reaches the driver.
+    """
+    cols = list(cols)
     probs = [float(q) for q in probs]
-    m = len(probs)
-    vals = df.where(known_number(F.col(x).cast("double"))).select(F.col(x).cast("double").alias("v"))
+    m, k = len(probs), len(cols)
+    vals = df.select(
+        *[F.when(known_number(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"v{j}") for j, c in enumerate(cols)]
+    )
 
     eps = 3.0 / accuracy
     edges = [max(0.0, q - eps) for q in probs] + [min(1.0, q + eps) for q in probs]
-    bands = vals.agg(F.percentile_approx("v", edges, accuracy)).scalar()
-    lo = [bands[i] for i in range(m)]
-    hi = [bands[m + i] for i in range(m)]
-
-    # Rows below each band, and (last element) all rows, in one pass.
-    counts = vals.agg(
-        F.array(*[F.count_if(F.col("v") < lo[i]) for i in range(m)], F.count(F.lit(1)))
-    ).scalar()
-    below = counts
-    n = F.get(counts, F.lit(m))
-
-    idx = F.array(*[F.lit(i) for i in range(m)])
+    sketch = vals.agg(F.array(*[F.percentile_approx(f"v{j}", edges, accuracy) for j in range(k)])).scalar()
+
+    def lo(j: int, i: int) -> Column:
+        return sketch[j][i]
+
+    def hi(j: int, i: int) -> Column:
+        return sketch[j][m + i]
+
+    # Rows below each band, per column and quantile, then the known rows per column.
+    counted = vals.agg(
+        F.array(*[F.count_if(F.col(f"v{j}") < lo(j, i)) for j in range(k) for i in range(m)]),
+        F.array(*[F.count(f"v{j}") for j in range(k)]),
+    )
+    below = counted.select(counted.columns[0]).scalar()
+    totals = counted.select(counted.columns[1]).scalar()
+
     # Subqueries cannot appear inside lambdas, so the band edges become
-    # columns first.
-    in_band = (
-        vals.withColumn("lo", F.array(*lo))
-        .withColumn("hi", F.array(*hi))
-        .select(
-            "v",
-            F.explode(
-                F.filter(idx, lambda i: (F.col("v") >= F.get(F.col("lo"), i)) & (F.col("v") <= F.get(F.col("hi"), i)))
-            ).alias("qi"),
-        )
+    # columns first; each row then lands in every band that contains it.
+    cells = [(j, i) for j in range(k) for i in range(m)]
+    bands = vals.select(
+        *[F.col(f"v{j}") for j in range(k)],
+        F.array(*[F.struct(F.lit(j).alias("j"), F.lit(i).alias("i"), lo(j, i).alias("lo"), hi(j, i).alias("hi")) for j, i in cells]).alias("b"),
     )
-    weights = in_band.groupBy("qi", "v").agg(F.count(F.lit(1)).alias("w"))
-    w = Window.partitionBy("qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = weights.withColumn("cum", F.sum("w").over(w) + F.get(below, F.col("qi")))
+    values = F.array(*[F.col(f"v{j}") for j in range(k)])
+    in_band = bands.select(values.alias("vs"), F.explode("b").alias("b")).select(
+        "b.j", "b.i", F.get(F.col("vs"), F.col("b.j")).alias("v"), "b.lo", "b.hi"
+    ).where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+    weights = in_band.groupBy("j", "i", "v").agg(F.count(F.lit(1)).alias("w"))
+    w = Window.partitionBy("j", "i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = weights.withColumn("cum", F.sum("w").over(w) + F.get(below, F.col("j") * m + F.col("i")))
 
     # cum >= q * n, tested in exact integer arithmetic: cum * den >= num * n.
     fracs = [Fraction(q).limit_denominator(1_000_000) for q in probs]
     num = F.array(*[F.lit(f.numerator) for f in fracs])
     den = F.array(*[F.lit(f.denominator) for f in fracs])
     hit = ranked.where(
-        F.col("cum").cast("decimal(38,0)") * F.get(den, F.col("qi"))
-        >= F.get(num, F.col("qi")).cast("decimal(38,0)") * n
+        F.col("cum").cast("decimal(38,0)") * F.get(den, F.col("i"))
+        >= F.get(num, F.col("i")).cast("decimal(38,0)") * F.get(totals, F.col("j"))
+    )
+    firsts = hit.groupBy("j", "i").agg(F.min("v").alias("v"))
+    found = firsts.agg(F.map_from_entries(F.collect_list(F.struct(F.col("j") * m + F.col("i"), "v"))).alias("found"))
+    return found.select(
+        *[F.array(*[F.try_element_at(F.col("found"), F.lit(j * m + i)) for i in range(m)]).alias(c) for j, c in enumerate(cols)]
     )
-    firsts = hit.groupBy("qi").agg(F.min("v").alias("v"))
-    by_index = firsts.agg(F.map_from_entries(F.collect_list(F.struct("qi", "v"))).alias("m"))
-    return by_index.select(F.transform(idx, lambda i: F.try_element_at(F.col("m"), i)).alias("quantiles"))
 
 
 def count_cuts_at_or_below(value: Column | str, cuts: Column) -> Column:

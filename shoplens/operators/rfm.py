@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, ratio
-from shoplens.functions.quantiles import count_cuts_at_or_below, exact_quantiles
+from shoplens.functions.quantiles import count_cuts_at_or_below, exact_quantiles_by_column
 
 RFM_COLUMNS = ["user_id", "recency", "frequency", "monetary"]
 SCORE_PROBS = (0.2, 0.4, 0.6, 0.8)
@@ -56,11 +56,11 @@ def rfm_scores(rfm: DataFrame) -> DataFrame:
     scalar subqueries (see :func:`exact_quantiles`), computed once and shared
     by every row.
     """
-    metrics = ("recency", "frequency", "monetary")
-    with_cuts = rfm
-    for m in metrics:
-        with_cuts = with_cuts.withColumn(f"_cuts_{m}", exact_quantiles(rfm, m, SCORE_PROBS).scalar())
-    b = {m: count_cuts_at_or_below(m, F.col(f"_cuts_{m}")) for m in metrics}
+    metrics = ["recency", "frequency", "monetary"]
+    cuts = exact_quantiles_by_column(rfm, metrics, SCORE_PROBS)
+    # One scalar subquery holding the three arrays of cut points.
+    with_cuts = rfm.withColumn("_cuts", cuts.select(F.array(*metrics)).scalar())
+    b = {m: count_cuts_at_or_below(m, F.col("_cuts")[j]) for j, m in enumerate(metrics)}
     return with_cuts.select(
         *RFM_COLUMNS,
         (F.lit(5) - b["recency"]).cast("int").alias("r_score"),
