@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio
@@ -76,6 +76,11 @@ def funnel_category(ev: DataFrame) -> DataFrame:
     )
 
 
+def funnel_by(ev: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct sessions and users per event type within each slice of ``keys``."""
+    return _distinct_counts(ev, [*keys, "event_type"]).select(*keys, "event_type", "session_count", "user_count")
+
+
 def funnel_stats(ev: DataFrame, top_n: int = 20, top: DataFrame | None = None) -> DataFrame:
     """The funnel mart: global, daily and top-brand funnels in one table.
 
@@ -174,7 +179,6 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
     execution splits a unit that holds a large share of rows (a crawler
     session) across tasks, so no unit is ever sorted in one task.
     """
-    spark = ev.sparkSession
     rows = ev.where(F.col(unit).isNotNull() & F.col("event_timestamp").isNotNull()).select(
         unit, "event_type", "event_timestamp"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators import clean as C
 from shoplens.operators import cluster as K
 from shoplens.operators import funnel as FN
 from shoplens.operators import metrics as M
@@ -334,6 +335,47 @@ FROM ret GROUP BY period
 """
 )
 
+def view_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Daily retention with cohorts set by the first view and return by any activity."""
+    return R.retention_by_action(parsed_events(spark, root), "view", R.ANY_ACTION)
+
+
+VIEW_COHORT_RETENTION_SQL = with_detail(
+    """
+, v AS (SELECT user_id, min(dt) AS cohort_date FROM detail
+        WHERE event_type = 'view' AND user_id IS NOT NULL AND dt IS NOT NULL GROUP BY user_id)
+, days AS (SELECT DISTINCT user_id, dt FROM detail WHERE user_id IS NOT NULL AND dt IS NOT NULL)
+, sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM v GROUP BY cohort_date)
+SELECT v.cohort_date, CAST(d.dt - v.cohort_date AS INTEGER) AS period, count(*) AS retention_count,
+       any_value(s.cohort_size) AS cohort_size
+FROM days d JOIN v USING (user_id) JOIN sizes s USING (cohort_date)
+WHERE d.dt >= v.cohort_date
+GROUP BY 1, 2
+"""
+)
+
+
+def brand_tier_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sessions and users per brand tier and event type.
+
+    The tier comes from the brand directory by exact brand text; events of
+    unknown brands, NULL brands or brands without a tier form the NULL tier.
+    The directory is small and broadcast after its size check, so events
+    are not shuffled for the join.
+    """
+    brands = spark.read.parquet(f"{root.rstrip('/')}/brand_directory.parquet")
+    tiered = C.enrich_with_dimension(parsed_events(spark, root), brands, "brand", ["tier"])
+    return FN.funnel_by(tiered, ["tier"])
+
+
+BRAND_TIER_FUNNEL_SQL = with_detail(
+    """
+SELECT b.tier, d.event_type, count(DISTINCT d.user_session) AS session_count, count(DISTINCT d.user_id) AS user_count
+FROM detail d LEFT JOIN brand_directory b ON b.brand = d.brand
+GROUP BY b.tier, d.event_type
+"""
+)
+
 # ---------------------------------------------------------------- RFM and clusters
 
 

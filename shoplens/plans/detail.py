@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clean as C
 from shoplens.operators import prices as PR
-from shoplens.plans.common import detail_events, raw_events, with_detail
+from shoplens.plans.common import detail_events, with_detail
 from shoplens.session import fresh_dir
 from shoplens.sources.files import parquet_sink, read_table
 
@@ -121,7 +121,3 @@ WHERE NOT (CASE WHEN r.n = 0 THEN 0.0 ELSE r.m::DOUBLE / r.n END < 0.001
 """
 )
 
-
-def raw_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The raw log as delivered."""
-    return raw_events(spark, root)
