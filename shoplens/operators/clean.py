@@ -43,6 +43,15 @@ def filter_days(ev: DataFrame, start: str | _dt.date, end: str | _dt.date | None
     return ev.where(F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def filter_day_text(raw: DataFrame, day: str) -> DataFrame:
+    """Raw rows whose time text starts with ``yyyy-MM-dd``; nothing is parsed.
+
+    This is how a day is found in row-oriented raw files; on the detail
+    table prefer :func:`filter_days`, which prunes day folders.
+    """
+    return raw.where(F.col("event_time").startswith(day))
+
+
 def filter_event_type(ev: DataFrame, types: Iterable[str]) -> DataFrame:
     """Rows whose event type is one of ``types``, compared exactly."""
     return ev.where(F.col("event_type").isin(list(types)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.columns import is_missing, known_number, money_sum, ratio, ratio_or_zero
-from shoplens.functions.quantiles import APPROX_ACCURACY, approx_quantiles
+from shoplens.functions.quantiles import APPROX_ACCURACY, approx_quantiles, exact_quantiles_by_column
 from shoplens.sources.schema import RAW_COLUMNS
 
 PRICE_PROBS = (0.01, 0.5, 0.99, 0.999)
@@ -85,12 +85,22 @@ def missing_rates(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     ).orderBy(F.col("missing_count").desc(), F.col("column"))
 
 
-def price_quantiles(df: DataFrame, probs: Sequence[float] = PRICE_PROBS, names: Sequence[str] = PRICE_PROB_NAMES, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """One row of approximate price quantiles; NULL and NaN skipped, non-positive kept.
+def price_quantiles(
+    df: DataFrame,
+    probs: Sequence[float] = PRICE_PROBS,
+    names: Sequence[str] = PRICE_PROB_NAMES,
+    accuracy: int = APPROX_ACCURACY,
+    exact: bool = False,
+) -> DataFrame:
+    """One row of price quantiles; NULL and NaN skipped, non-positive kept.
 
-    The sketch's rank error is at most n / ``accuracy``.
+    By default a sketch with rank error at most n / ``accuracy``; ``exact``
+    computes the exact quantiles by bracketing (three passes).
     """
-    q = df.where(known_number("price")).agg(approx_quantiles("price", probs, accuracy).alias("q"))
+    if exact:
+        q = exact_quantiles_by_column(df, ["price"], probs).select(F.col("price").alias("q"))
+    else:
+        q = df.where(known_number("price")).agg(approx_quantiles("price", probs, accuracy).alias("q"))
     return q.select(*[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 

@@ -22,6 +22,14 @@ DEFAULT_LABELS = {
 }
 
 
+def attach_as_of_date(df: DataFrame, ev: DataFrame, name: str = "as_of") -> DataFrame:
+    """Add the latest ``dt`` over all rows of ``ev`` (any event type) as a column.
+
+    The date is a scalar subquery evaluated once, not a join.
+    """
+    return df.withColumn(name, ev.agg(F.max("dt")).scalar())
+
+
 def rfm_metrics(ev: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per buyer: ``recency``, ``frequency`` and ``monetary``.
 
@@ -48,22 +56,24 @@ def rfm_metrics(ev: DataFrame, as_of: Column | None = None) -> DataFrame:
     )
 
 
-def rfm_scores(rfm: DataFrame) -> DataFrame:
-    """Quintile scores: ``r_score = 5 - b`` and ``f_score``, ``m_score = b + 1``.
+def rfm_scores(rfm: DataFrame, buckets: int = 5) -> DataFrame:
+    """Quantile scores: ``r_score = buckets - b`` and ``f_score``, ``m_score = b + 1``.
 
-    For each metric, b counts the distinct exact 20/40/60/80% cut points at
-    or below the buyer's value, so ties are never split. The cut points are
-    scalar subqueries (see :func:`exact_quantiles`), computed once and shared
-    by every row.
+    For each metric, b counts the distinct exact cut points (the 1/buckets,
+    2/buckets, ... quantiles; 20/40/60/80% for quintiles) at or below the
+    buyer's value, so ties are never split. The cut points come from one
+    scalar subquery (see :func:`exact_quantiles_by_column`), computed once
+    and shared by every row.
     """
     metrics = ["recency", "frequency", "monetary"]
-    cuts = exact_quantiles_by_column(rfm, metrics, SCORE_PROBS)
+    probs = SCORE_PROBS if buckets == 5 else tuple(i / buckets for i in range(1, buckets))
+    cuts = exact_quantiles_by_column(rfm, metrics, probs)
     # One scalar subquery holding the three arrays of cut points.
     with_cuts = rfm.withColumn("_cuts", cuts.select(F.array(*metrics)).scalar())
     b = {m: count_cuts_at_or_below(m, F.col("_cuts")[j]) for j, m in enumerate(metrics)}
     return with_cuts.select(
         *RFM_COLUMNS,
-        (F.lit(5) - b["recency"]).cast("int").alias("r_score"),
+        (F.lit(buckets) - b["recency"]).cast("int").alias("r_score"),
         (b["frequency"] + 1).cast("int").alias("f_score"),
         (b["monetary"] + 1).cast("int").alias("m_score"),
     )

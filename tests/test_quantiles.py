@@ -84,3 +84,18 @@ def test_rfm_scores_never_split_ties(spark):
     nulls = [r for r in out if r["user_id"] == 99][0]
     assert nulls["r_score"] is None and nulls["m_score"] is None and nulls["f_score"] is not None
     assert all(1 <= r["f_score"] <= 5 for r in out)
+
+
+def test_exact_price_quantiles_option(spark):
+    from shoplens.operators.profile import price_quantiles
+
+    vals = [float(v) for v in range(-3, 200)] + [float("nan")]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "price double")
+    got = price_quantiles(df, exact=True).first()
+    assert [got["p01"], got["p50"], got["p99"], got["p999"]] == [brute(vals, q) for q in (0.01, 0.5, 0.99, 0.999)]
+
+
+def test_rfm_scores_with_other_bucket_counts(spark):
+    rfm = spark.createDataFrame([(i, i, i, float(i)) for i in range(1, 11)], "user_id long, recency int, frequency long, monetary double")
+    out = {r["user_id"]: r for r in rfm_scores(rfm, buckets=2).collect()}
+    assert out[1]["f_score"] == 1 and out[10]["f_score"] == 2 and out[1]["r_score"] == 2 and out[10]["r_score"] == 1
