@@ -166,6 +166,41 @@ def session_conversion(ev: DataFrame) -> DataFrame:
     return agg.withColumn("conversion", ratio("purchase_sessions", "total_sessions"))
 
 
+def _hot_keys(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Keys holding more than 1 / (4 * partitions) of ``rows``: at most 4 * partitions keys."""
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * F.lit(4 * partitions) > total).select(key, F.lit(True).alias("_hot"))
+
+
+def earliest_at_or_after(rows: DataFrame, starts: DataFrame, key: str, ts: str = "event_timestamp", ordered: bool = True) -> DataFrame:
+    """Per key of ``starts`` (``key, t``): the earliest ``ts`` of ``rows`` at or after ``t``.
+
+    An equi-join on ``key`` followed by a minimum. A key holding a large
+    share of ``rows`` (a crawler session) would land in one task, and the
+    minimum after the join keeps adaptive execution from splitting it, so
+    hot keys are salted: their rows are spread over as many salt values as
+    there are shuffle partitions, and their single start row is copied to
+    each salt. The hot-key set is bounded by construction (see
+    :func:`_hot_keys`), so it is safe to broadcast. Units with ``ordered``
+    false ignore ``t``.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(_hot_keys(rows, key, parts))
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    salted_rows = rows.join(hot, key, "left").withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(ts)), F.lit(parts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    salted_starts = starts.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    joined = salted_rows.join(salted_starts, [key, "_salt"], "inner")
+    if ordered:
+        joined = joined.where(F.col(ts) >= F.col("t"))
+    return joined.groupBy(key).agg(F.min(ts).alias("t"))
+
+
 def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str] = DEFAULT_STEPS, ordered: bool = True) -> DataFrame:
     """Units reaching each step: ``step_no, event_type, reached``.
 
@@ -174,10 +209,10 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
     Unordered: a unit reaches step k when it has rows of all of the first k
     types. Units and times that are NULL do not count.
 
-    Each step is one aggregate per unit and one equi-join on the unit. The
-    per-unit tables are reduced by partial aggregation first, and adaptive
-    execution splits a unit that holds a large share of rows (a crawler
-    session) across tasks, so no unit is ever sorted in one task.
+    Step 1 is one aggregate per unit; each later step is an equi-join of
+    that step's rows with the units reached so far, then a minimum (see
+    :func:`earliest_at_or_after`, which salts units holding a large share of
+    rows so none is processed in one task).
     """
     rows = ev.where(F.col(unit).isNotNull() & F.col("event_timestamp").isNotNull()).select(
         unit, "event_type", "event_timestamp"
@@ -185,14 +220,11 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
     counts = []
     reached = None
     for i, step in enumerate(steps):
-        of_type = rows.where(F.col("event_type") == step)
+        of_type = rows.where(F.col("event_type") == step).select(unit, "event_timestamp")
         if reached is None:
             cur = of_type.groupBy(unit).agg(F.min("event_timestamp").alias("t"))
         else:
-            joined = of_type.join(reached, unit, "inner")
-            if ordered:
-                joined = joined.where(F.col("event_timestamp") >= F.col("t"))
-            cur = joined.groupBy(unit).agg(F.min("event_timestamp").alias("t"))
+            cur = earliest_at_or_after(of_type, reached, unit, "event_timestamp", ordered)
         reached = cur
         counts.append(
             cur.agg(F.count(F.lit(1)).alias("reached")).select(

@@ -85,3 +85,28 @@ def test_dedup_by_instant_law(sample):
     timed = out.where(F.col("event_timestamp").isNotNull())
     assert timed.count() == timed.dropDuplicates(keys).count()
     assert out.where(F.col("event_timestamp").isNull()).count() == ev.where(F.col("event_timestamp").isNull()).count()
+
+
+def test_funnel_steps_with_a_hot_session(spark):
+    # Made-up log: one session holds most cart and purchase rows.
+    rows = []
+    for i in range(400):
+        rows.append((f"2020-12-01 00:{i // 60:02d}:{i % 60:02d} UTC", "cart", i, 1, None, "b", 1.0, 1, "hot"))
+    for i in range(200):
+        rows.append((f"2020-12-01 01:{i // 60:02d}:{i % 60:02d} UTC", "purchase", i, 1, None, "b", 1.0, 1, "hot"))
+    rows.append(("2020-12-01 00:03:30 UTC", "view", 1, 1, None, "b", 1.0, 1, "hot"))
+    for s in range(30):
+        rows.append(("2020-12-01 02:00:00 UTC", "view", s, 1, None, "b", 1.0, s, f"s{s}"))
+        if s % 2:
+            rows.append(("2020-12-01 02:00:01 UTC", "cart", s, 1, None, "b", 1.0, s, f"s{s}"))
+        if s % 4 == 1:
+            rows.append(("2020-12-01 01:59:59 UTC", "purchase", s, 1, None, "b", 1.0, s, f"s{s}"))
+        if s % 4 == 3:
+            rows.append(("2020-12-01 02:00:02 UTC", "purchase", s, 1, None, "b", 1.0, s, f"s{s}"))
+    ev = C.clean_events(spark.createDataFrame(rows, RAW_SCHEMA))
+    reached = [r["reached"] for r in FN.funnel_steps(ev).orderBy("step_no").collect()]
+    # Views: hot + 30. Carts after the view: hot + 15 odd sessions. Purchases after
+    # the cart: hot + the 7 sessions with s % 4 == 3 (3, 7, ..., 27).
+    assert reached == [31, 16, 8]
+    carts = ev.where(F.col("event_type") == "cart").select("user_session", "event_timestamp")
+    assert [r[0] for r in FN._hot_keys(carts, "user_session", 8).collect()] == ["hot"]
