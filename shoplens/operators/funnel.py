@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio
@@ -81,6 +81,27 @@ def funnel_by(ev: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _distinct_counts(ev, [*keys, "event_type"]).select(*keys, "event_type", "session_count", "user_count")
 
 
+def product_conversion_ranking(ev: DataFrame, min_views: int = 5, n: int = 100) -> DataFrame:
+    """The ``n`` products converting best from viewing to buying, by session.
+
+    Per product: ``view_sessions`` and ``purchase_sessions`` (distinct
+    sessions with a view, or a purchase, of it) and ``conversion``, their
+    ratio; only products viewed in at least ``min_views`` sessions compete.
+    Ranked by conversion, then by views, then by product id; ``rank`` starts
+    at 1. The ranking window runs over the ``n`` kept rows only.
+    """
+    counts = _step_sessions(ev.where(F.col("product_id").isNotNull()), ["product_id"], "user_session")
+    scored = counts.where(F.col("v") >= min_views).select(
+        "product_id",
+        F.col("v").alias("view_sessions"),
+        F.col("p").alias("purchase_sessions"),
+        ratio("p", "v").alias("conversion"),
+    )
+    order = [F.col("conversion").desc(), F.col("view_sessions").desc(), F.col("product_id").asc()]
+    top = scored.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def funnel_stats(ev: DataFrame, top_n: int = 20, top: DataFrame | None = None) -> DataFrame:
     """The funnel mart: global, daily and top-brand funnels in one table.
 
@@ -166,14 +187,25 @@ def session_conversion(ev: DataFrame) -> DataFrame:
     return agg.withColumn("conversion", ratio("purchase_sessions", "total_sessions"))
 
 
-def _hot_keys(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Keys holding more than 1 / (4 * partitions) of ``rows``: at most 4 * partitions keys."""
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") * F.lit(4 * partitions) > total).select(key, F.lit(True).alias("_hot"))
-
+def _hot_keys(rows: DataFrame, keys: Sequence[str] | str, partitions: int) -> DataFrame:
+    """Keys holding more than 1 / (4 * partitions) of ``rows``: at most 4 * partitions of them.
 
-def earliest_at_or_after(rows: DataFrame, starts: DataFrame, key: str, ts: str = "event_timestamp", ordered: bool = True) -> DataFrame:
+    The bound makes the result safe to broadcast whatever the data.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * F.lit(4 * partitions) > total).select(*keys, F.lit(True).alias("_hot"))
+
+
+def earliest_at_or_after(
+    rows: DataFrame,
+    starts: DataFrame,
+    key: str,
+    ts: str = "event_timestamp",
+    ordered: bool = True,
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Per key of ``starts`` (``key, t``): the earliest ``ts`` of ``rows`` at or after ``t``.
 
     An equi-join on ``key`` followed by a minimum. A key holding a large
@@ -182,12 +214,13 @@ def earliest_at_or_after(rows: DataFrame, starts: DataFrame, key: str, ts: str =
     hot keys are salted: their rows are spread over as many salt values as
     there are shuffle partitions, and their single start row is copied to
     each salt. The hot-key set is bounded by construction (see
-    :func:`_hot_keys`), so it is safe to broadcast. Units with ``ordered``
-    false ignore ``t``.
+    :func:`_hot_keys`), so it is safe to broadcast; pass ``hot`` (``key,
+    _hot``) when it is already known. With ``ordered`` false, ``t`` is
+    ignored.
     """
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(_hot_keys(rows, key, parts))
+    hot = F.broadcast(_hot_keys(rows, key, parts) if hot is None else hot)
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     salted_rows = rows.join(hot, key, "left").withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(ts)), F.lit(parts))).otherwise(F.lit(0)).cast("int")
@@ -217,6 +250,9 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
     rows = ev.where(F.col(unit).isNotNull() & F.col("event_timestamp").isNotNull()).select(
         unit, "event_type", "event_timestamp"
     )
+    parts = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hot units of every later step in one pass over the funnel's rows.
+    hot = _hot_keys(rows.where(F.col("event_type").isin(list(steps[1:]))), [unit, "event_type"], parts)
     counts = []
     reached = None
     for i, step in enumerate(steps):
@@ -224,7 +260,8 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
         if reached is None:
             cur = of_type.groupBy(unit).agg(F.min("event_timestamp").alias("t"))
         else:
-            cur = earliest_at_or_after(of_type, reached, unit, "event_timestamp", ordered)
+            hot_here = hot.where(F.col("event_type") == step).select(unit, "_hot")
+            cur = earliest_at_or_after(of_type, reached, unit, "event_timestamp", ordered, hot_here)
         reached = cur
         counts.append(
             cur.agg(F.count(F.lit(1)).alias("reached")).select(

@@ -376,6 +376,52 @@ GROUP BY b.tier, d.event_type
 """
 )
 
+def product_conversion_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Top 100 products by view-to-purchase session conversion (at least 5 viewing sessions)."""
+    return FN.product_conversion_ranking(parsed_events(spark, root), min_views=5, n=100)
+
+
+PRODUCT_CONVERSION_RANKING_SQL = with_detail(
+    """
+, c AS (
+  SELECT product_id,
+         count(DISTINCT CASE WHEN event_type = 'view' THEN user_session END) AS view_sessions,
+         count(DISTINCT CASE WHEN event_type = 'purchase' THEN user_session END) AS purchase_sessions
+  FROM detail WHERE product_id IS NOT NULL GROUP BY product_id
+)
+SELECT product_id, view_sessions, purchase_sessions, purchase_sessions::DOUBLE / view_sessions AS conversion,
+       CAST(row_number() OVER (ORDER BY purchase_sessions::DOUBLE / view_sessions DESC, view_sessions DESC, product_id) AS INTEGER) AS rank
+FROM c WHERE view_sessions >= 5
+QUALIFY rank <= 100
+"""
+)
+
+
+def category_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sessions and users per top-level category and event type.
+
+    The category comes from the category tree by ``category_id`` (the
+    event's own code text is not used); its top level is the code's first
+    dotted segment. Events whose id is not listed, or whose listed code is
+    NULL, form the NULL category. The tree is a small dimension joined after
+    a size check.
+    """
+    tree = spark.read.parquet(f"{root.rstrip('/')}/category_tree.parquet").select(
+        "category_id", F.split_part(F.col("category_code"), F.lit("."), F.lit(1)).alias("top_category")
+    )
+    ev = C.enrich_with_dimension(parsed_events(spark, root), tree, "category_id", ["top_category"])
+    return FN.funnel_by(ev, ["top_category"])
+
+
+CATEGORY_FUNNEL_SQL = with_detail(
+    """
+SELECT split_part(t.category_code, '.', 1) AS top_category, d.event_type,
+       count(DISTINCT d.user_session) AS session_count, count(DISTINCT d.user_id) AS user_count
+FROM detail d LEFT JOIN category_tree t ON t.category_id = d.category_id
+GROUP BY 1, 2
+"""
+)
+
 # ---------------------------------------------------------------- RFM and clusters
 
 
