@@ -28,10 +28,12 @@ def parse_event_time(text: Column | str) -> Column:
     leftover text, so junk becomes NULL instead of failing the job.
     """
     t = col_or_name(text)
+    # Both spellings have a fixed width; the width test also rejects
+    # fractions of other than three digits, which the parser would accept.
     spaced = F.when(
-        t.endswith(" UTC"), F.try_to_timestamp(t, F.lit(SPACE_UTC_PATTERN))
+        (F.length(t) == 23) & t.endswith(" UTC"), F.try_to_timestamp(t, F.lit(SPACE_UTC_PATTERN))
     )
-    iso = F.when(t.endswith("Z"), F.try_to_timestamp(t, F.lit(ISO_Z_PATTERN)))
+    iso = F.when((F.length(t) == 24) & t.endswith("Z"), F.try_to_timestamp(t, F.lit(ISO_Z_PATTERN)))
     return F.coalesce(spaced, iso)
 
 

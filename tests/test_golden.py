@@ -109,3 +109,31 @@ def test_core_metrics_exact(ev):
 def test_missing_dates(ev):
     got = sorted(r["dt"] for r in Q.missing_dates(ev, "2019-12-29", "2020-01-05").collect())
     assert got == [D(2019, 12, 31), D(2020, 1, 2), D(2020, 1, 3), D(2020, 1, 4)]
+
+
+@pytest.mark.parametrize(
+    "text,ok",
+    [
+        ("2020-12-05 10:15:00 UTC", True),
+        ("2020-12-05T10:15:00.123Z", True),
+        ("2020-02-29T23:30:00.000Z", True),
+        ("2020-12-05T10:15:00.1Z", False),
+        ("2020-12-05T10:15:00.1234Z", False),
+        ("2020-12-05T10:15:00Z", False),
+        ("2020-12-05 10:15:00 utc", False),
+        ("2020-12-05 10:15:00 PST", False),
+        ("2020-12-5 10:15:00 UTC", False),
+        ("2020-12-05 24:00:00 UTC", False),
+        ("2021-02-29 10:00:00 UTC", False),
+        ("2020-12-05 10:15:60 UTC", False),
+        ("2020/12/05 10:15:00", False),
+        ("N/A", False),
+        ("", False),
+        (" 2020-12-05 10:15:00 UTC", False),
+    ],
+)
+def test_time_text_is_read_strictly(spark, text, ok):
+    from shoplens.functions.columns import parse_event_time
+
+    got = spark.createDataFrame([(text,)], "t string").select(parse_event_time("t").alias("ts")).first()["ts"]
+    assert (got is not None) == ok
