@@ -102,6 +102,29 @@ def product_conversion_ranking(ev: DataFrame, min_views: int = 5, n: int = 100)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def cart_abandonment(ev: DataFrame) -> DataFrame:
+    """Per ``dt``: sessions that carted that day and how many did not buy that day.
+
+    ``cart_sessions`` counts distinct sessions with a cart row on the day,
+    ``abandoned_sessions`` those among them without a purchase row on the
+    same day, and ``abandonment_rate`` their share. Two grouped aggregates
+    (per day and session, then per day), so a huge session is reduced
+    map-side like any other.
+    """
+    et = F.col("event_type")
+    per_session = (
+        ev.where(F.col("user_session").isNotNull() & F.col("dt").isNotNull())
+        .groupBy("dt", "user_session")
+        .agg(F.max((et == "cart").cast("int")).alias("c"), F.max((et == "purchase").cast("int")).alias("p"))
+        .where(F.col("c") == 1)
+    )
+    per_day = per_session.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count_if(F.col("p") == 0).alias("abandoned_sessions"),
+    )
+    return per_day.withColumn("abandonment_rate", ratio("abandoned_sessions", "cart_sessions"))
+
+
 def funnel_stats(ev: DataFrame, top_n: int = 20, top: DataFrame | None = None) -> DataFrame:
     """The funnel mart: global, daily and top-brand funnels in one table.
 

@@ -422,6 +422,24 @@ GROUP BY 1, 2
 """
 )
 
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: carting sessions, those without a purchase that day, and their share."""
+    return FN.cart_abandonment(parsed_events(spark, root))
+
+
+CART_ABANDONMENT_SQL = with_detail(
+    """
+, s AS (
+  SELECT dt, user_session, max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM detail WHERE user_session IS NOT NULL AND dt IS NOT NULL GROUP BY dt, user_session
+)
+SELECT dt, count(*) AS cart_sessions, count(*) FILTER (WHERE p = 0) AS abandoned_sessions,
+       (count(*) FILTER (WHERE p = 0))::DOUBLE / count(*) AS abandonment_rate
+FROM s WHERE c = 1 GROUP BY dt
+"""
+)
+
 # ---------------------------------------------------------------- RFM and clusters
 
 

@@ -137,3 +137,8 @@ def test_time_text_is_read_strictly(spark, text, ok):
 
     got = spark.createDataFrame([(text,)], "t string").select(parse_event_time("t").alias("ts")).first()["ts"]
     assert (got is not None) == ok
+
+
+def test_cart_abandonment(ev):
+    got = {r["dt"]: (r["cart_sessions"], r["abandoned_sessions"]) for r in FN.cart_abandonment(ev).collect()}
+    assert got == {D(2019, 12, 29): (1, 0), D(2019, 12, 30): (1, 1)}
