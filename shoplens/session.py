@@ -28,9 +28,13 @@ def shared_root(spark: SparkSession) -> str:
     machine-local folder would not be visible to the other executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
