@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import (
@@ -33,14 +33,32 @@ def filter_month(raw: DataFrame, month: str) -> DataFrame:
     return raw.where(F.col("event_time").startswith(month))
 
 
+def day_text_range(start: str | _dt.date, end: str | _dt.date) -> Column:
+    """Time texts that can belong to days ``start..end``: a pushable string range.
+
+    Every readable time text begins with its UTC date, so a row whose day
+    lies in the range has ``'start' <= event_time < 'end + 1 day'``. The test
+    keeps more rows than it should (junk that sorts in between), so it only
+    pre-filters; its value is that Parquet can skip row groups with it.
+    """
+    lo = _dt.date.fromisoformat(str(start)).isoformat()
+    hi = (_dt.date.fromisoformat(str(end)) + _dt.timedelta(days=1)).isoformat()
+    t = F.col("event_time")
+    return (t >= F.lit(lo)) & (t < F.lit(hi))
+
+
 def filter_days(ev: DataFrame, start: str | _dt.date, end: str | _dt.date | None = None) -> DataFrame:
     """Detail rows with ``start <= dt <= end`` (both inclusive).
 
-    The predicate is on the bare partition column, so on a day-partitioned
-    table Spark prunes whole directories instead of reading them.
+    On a day-partitioned table the predicate on ``dt`` prunes whole folders;
+    on detail rows computed from raw files the added time-text range (see
+    :func:`day_text_range`) is pushed into the scan instead.
     """
     end = start if end is None else end
-    return ev.where(F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    days = F.col("dt").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
+    if "event_time" in ev.columns:
+        days = days & day_text_range(start, end)
+    return ev.where(days)
 
 
 def filter_day_text(raw: DataFrame, day: str) -> DataFrame:

@@ -85,3 +85,8 @@ def test_results_do_not_depend_on_partitioning(spark, root):
     assert a == b
     x = sorted(map(tuple, A.rfm_scores(spark, root).collect()), key=str)
     assert len(x) > 0
+
+
+def test_day_slice_over_raw_rows_pushes_a_time_text_range(spark, root):
+    p = plan(C.filter_days(detail_events(spark, root), "2020-12-24", "2020-12-31"))
+    assert "GreaterThanOrEqual(event_time,2020-12-24)" in p and "LessThan(event_time,2021-01-01)" in p
