@@ -47,16 +47,20 @@ def day_text_range(start: str | _dt.date, end: str | _dt.date) -> Column:
     return (t >= F.lit(lo)) & (t < F.lit(hi))
 
 
-def filter_days(ev: DataFrame, start: str | _dt.date, end: str | _dt.date | None = None) -> DataFrame:
+def filter_days(
+    ev: DataFrame, start: str | _dt.date, end: str | _dt.date | None = None, text_range: bool = False
+) -> DataFrame:
     """Detail rows with ``start <= dt <= end`` (both inclusive).
 
-    On a day-partitioned table the predicate on ``dt`` prunes whole folders;
-    on detail rows computed from raw files the added time-text range (see
-    :func:`day_text_range`) is pushed into the scan instead.
+    On a day-partitioned table the predicate on ``dt`` prunes whole folders.
+    For detail rows computed from raw files, pass ``text_range=True`` to add
+    the time-text range of :func:`day_text_range`, which Parquet can use to
+    skip row groups (on a stored table it would only force reading the time
+    column).
     """
     end = start if end is None else end
     days = F.col("dt").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
-    if "event_time" in ev.columns:
+    if text_range:
         days = days & day_text_range(start, end)
     return ev.where(days)
 

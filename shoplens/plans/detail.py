@@ -12,8 +12,12 @@ from shoplens.sources.files import parquet_sink, read_table
 
 
 def day_slice(spark: SparkSession, root: str, start: str = "2020-12-24", end: str = "2020-12-31") -> DataFrame:
-    """Detail rows of an inclusive date range (default: the last week of December)."""
-    return C.filter_days(detail_events(spark, root), start, end)
+    """Detail rows of an inclusive date range (default: the last week of December).
+
+    The detail rows are computed from the raw log here, so the day range is
+    also pushed into the raw scan as a time-text range.
+    """
+    return C.filter_days(detail_events(spark, root), start, end, text_range=True)
 
 
 DAY_SLICE_SQL = with_detail("SELECT * FROM detail WHERE dt BETWEEN DATE '2020-12-24' AND DATE '2020-12-31'")

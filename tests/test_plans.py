@@ -88,5 +88,5 @@ def test_results_do_not_depend_on_partitioning(spark, root):
 
 
 def test_day_slice_over_raw_rows_pushes_a_time_text_range(spark, root):
-    p = plan(C.filter_days(detail_events(spark, root), "2020-12-24", "2020-12-31"))
+    p = plan(C.filter_days(detail_events(spark, root), "2020-12-24", "2020-12-31", text_range=True))
     assert "GreaterThanOrEqual(event_time,2020-12-24)" in p and "LessThan(event_time,2021-01-01)" in p
