@@ -79,7 +79,7 @@ def event_timestamp_sql(text: str) -> str:
 # SQL (DuckDB dialect) for the detail table: one row per distinct raw row,
 # the time text read as UTC in its two accepted spellings, the day, and the
 # illegal-price flag. Used as the first common table expression of the
-# reference queries that check the jobs.
+# check queries of the jobs.
 DETAIL_ROWS_SQL = r"""
 detail AS (
   SELECT d.*,

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference queries."""
+"""Comparison helpers: Spark results against DuckDB check queries."""
 
 from __future__ import annotations
 
@@ -75,5 +75,5 @@ def assert_same(df, con, sql: str, digits: int = 6):
         g, w = set(got), set(want)
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; "
-            f"only in Spark: {sorted(g - w)[:5]}; only in reference: {sorted(w - g)[:5]}"
+            f"only in Spark: {sorted(g - w)[:5]}; only in the check query: {sorted(w - g)[:5]}"
         )
