@@ -111,6 +111,46 @@ def score_and_segment(metrics: DataFrame) -> DataFrame:
     return out.select(*RFM_COLUMNS, "f_score", "m_score", "r_score", "rfm_segment")
 
 
+def purchase_gaps(ev: DataFrame) -> DataFrame:
+    """Per buyer with a known user and day: ``gaps``, ``gap_sum``, ``gap_min``, ``gap_max``.
+
+    Gaps are the days between consecutive distinct purchase days. Each
+    buyer's purchase days are collected as a set (at most one entry per
+    calendar day, merged map-side), sorted, and differenced in place, so no
+    window runs over events.
+    """
+    days = (
+        ev.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull() & F.col("dt").isNotNull())
+        .groupBy("user_id")
+        .agg(F.array_sort(F.collect_set("dt")).alias("d"))
+    )
+    diffs = F.transform(F.slice("d", 2, F.greatest(F.size("d") - 1, F.lit(0))), lambda x, i: F.datediff(x, F.col("d")[i]))
+    gaps = days.select("user_id", diffs.alias("g"))
+    return gaps.select(
+        "user_id",
+        F.size("g").cast("long").alias("gaps"),
+        F.aggregate("g", F.lit(0).cast("long"), lambda acc, x: acc + x).alias("gap_sum"),
+        F.array_min("g").alias("gap_min"),
+        F.array_max("g").alias("gap_max"),
+    )
+
+
+def repurchase_by_segment(mart: DataFrame, gaps: DataFrame, label: str = "rfm_segment") -> DataFrame:
+    """Per segment: buyers, repeat buyers, gaps and their mean, minimum and maximum in days."""
+    joined = mart.select("user_id", label).join(gaps, "user_id", "left")
+    per = joined.groupBy(label).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("gaps") > 0).alias("repeat_buyers"),
+        F.coalesce(F.sum("gaps"), F.lit(0)).cast("long").alias("gaps"),
+        F.sum("gap_sum").alias("_s"),
+        F.min("gap_min").alias("min_gap_days"),
+        F.max("gap_max").alias("max_gap_days"),
+    )
+    return per.select(
+        label, "buyers", "repeat_buyers", "gaps", ratio("_s", "gaps").alias("avg_gap_days"), "min_gap_days", "max_gap_days"
+    )
+
+
 def segment_shares(df: DataFrame, label: str = "rfm_segment") -> DataFrame:
     """Per label: ``users``, ``share`` of all buyers and mean recency, frequency, money."""
     total = df.agg(F.count(F.lit(1))).scalar()

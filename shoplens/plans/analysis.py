@@ -479,6 +479,28 @@ FROM mart GROUP BY rfm_segment
 """
 
 
+def repurchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a buyer's consecutive purchase days, summarised per RFM segment."""
+    return RF.repurchase_by_segment(_rfm_mart(spark, root), RF.purchase_gaps(parsed_events(spark, root)))
+
+
+REPURCHASE_INTERVAL_SQL = with_detail(
+    f"""
+, mart AS ({RFM_MART_SQL})
+, pdays AS (SELECT DISTINCT user_id, dt FROM detail
+            WHERE event_type = 'purchase' AND user_id IS NOT NULL AND dt IS NOT NULL)
+, g AS (SELECT user_id, dt - lag(dt) OVER (PARTITION BY user_id ORDER BY dt) AS gap FROM pdays)
+, u AS (SELECT user_id, count(gap) AS n, sum(gap) AS s, min(gap) AS mn, max(gap) AS mx FROM g GROUP BY user_id)
+SELECT m.rfm_segment, count(*) AS buyers, count(*) FILTER (WHERE u.n > 0) AS repeat_buyers,
+       coalesce(sum(u.n), 0) AS gaps,
+       CASE WHEN coalesce(sum(u.n), 0) = 0 THEN NULL ELSE sum(u.s)::DOUBLE / sum(u.n) END AS avg_gap_days,
+       min(u.mn) AS min_gap_days, max(u.mx) AS max_gap_days
+FROM mart m LEFT JOIN u ON u.user_id = m.user_id
+GROUP BY m.rfm_segment
+"""
+)
+
+
 def cluster_features(spark: SparkSession, root: str) -> DataFrame:
     """Log-transformed and scaled RFM features per buyer."""
     return K.cluster_features(_rfm_mart(spark, root))

@@ -142,3 +142,8 @@ def test_time_text_is_read_strictly(spark, text, ok):
 def test_cart_abandonment(ev):
     got = {r["dt"]: (r["cart_sessions"], r["abandoned_sessions"]) for r in FN.cart_abandonment(ev).collect()}
     assert got == {D(2019, 12, 29): (1, 0), D(2019, 12, 30): (1, 1)}
+
+
+def test_purchase_gaps(ev):
+    got = {r["user_id"]: (r["gaps"], r["gap_sum"], r["gap_min"], r["gap_max"]) for r in RF.purchase_gaps(ev).collect()}
+    assert got == {1: (1, 1, 1, 1), 2: (0, 0, None, None), 3: (0, 0, None, None)}
