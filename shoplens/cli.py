@@ -1,7 +1,8 @@
 """Command line: list the jobs, or run one and store its result.
 
-    spark-submit -m shoplens list
+    python -m shoplens list
     python -m shoplens run funnel_mart --root s3://bucket/shop --out s3://bucket/out/funnel
+    spark-submit --py-files shoplens.zip shoplens/cli.py run funnel_mart --root ... --out ...
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are set the usual way (spark-submit
