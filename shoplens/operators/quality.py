@@ -35,7 +35,7 @@ def missing_rate_tiers(rates: DataFrame) -> DataFrame:
     return rates.select("column", "missing_rate", tier.alias("tier")).orderBy(F.col("missing_rate").desc(), "column")
 
 
-def _checks(one_row: DataFrame, names: list[str], passed_when_zero: bool = True) -> DataFrame:
+def _check_rows(one_row: DataFrame, names: list[str], passed_when_zero: bool = True) -> DataFrame:
     """Unpivot a one-row table of observed values named ``names`` into check rows."""
     long = one_row.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("double").alias("observed")) for n in names])).alias("r")
@@ -72,7 +72,7 @@ def detail_checks(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str
         "dt_out_of_range": F.col("dt").isNotNull() & ~F.col("dt").between(lo, hi),
     }
     one = ev.agg(*[F.count_if(c).alias(n) for n, c in conds.items()])
-    return _checks(one, list(conds))
+    return _check_rows(one, list(conds))
 
 
 def metric_checks(ev: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def metric_checks(ev: DataFrame) -> DataFrame:
         F.count_if(F.col("event_type") == "view").alias("pv"),
         F.count_distinct(F.when(F.col("event_type") == "purchase", F.col("user_id"))).alias("buyers"),
     ).select((F.col("users") - F.col("pv")).alias("uv_not_above_pv"), (F.col("buyers") - F.col("users")).alias("buyers_not_above_users"))
-    return out_of_range.unionByName(_checks(counts, ["uv_not_above_pv", "buyers_not_above_users"], passed_when_zero=False))
+    return out_of_range.unionByName(_check_rows(counts, ["uv_not_above_pv", "buyers_not_above_users"], passed_when_zero=False))
 
 
 def missing_dates(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> DataFrame:
