@@ -30,22 +30,23 @@ def attach_as_of_date(df: DataFrame, ev: DataFrame, name: str = "as_of") -> Data
     return df.withColumn(name, ev.agg(F.max("dt")).scalar())
 
 
-def rfm_metrics(ev: DataFrame, as_of: Column | None = None) -> DataFrame:
+def rfm_metrics(ev: DataFrame, as_of: Column | None = None, count_all_purchases: bool = False) -> DataFrame:
     """Per buyer: ``recency``, ``frequency`` and ``monetary``.
 
     Buyers are the ``user_id`` values of purchase rows (NULL is one buyer).
     ``recency`` is days from the last purchase day to ``as_of``, which
     defaults to the latest ``dt`` over all rows of any type; ``frequency``
     counts purchase rows with a session; ``monetary`` sums purchase prices,
-    non-positive ones included, NULL when no price counts. One grouped
-    aggregate with a map-side partial step, so a heavy buyer never loads one
-    task.
+    non-positive ones included, NULL when no price counts. With
+    ``count_all_purchases`` the frequency counts every purchase row,
+    sessionless ones too. One grouped aggregate with a map-side partial step,
+    so a heavy buyer never loads one task.
     """
     as_of = ev.agg(F.max("dt")).scalar() if as_of is None else as_of
     buys = ev.where(F.col("event_type") == "purchase")
     per_user = buys.groupBy("user_id").agg(
         F.max("dt").alias("last_dt"),
-        F.count("user_session").alias("frequency"),
+        (F.count(F.lit(1)) if count_all_purchases else F.count("user_session")).alias("frequency"),
         money_sum("price").alias("monetary"),
     )
     return per_user.select(

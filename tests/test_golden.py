@@ -147,3 +147,8 @@ def test_cart_abandonment(ev):
 def test_purchase_gaps(ev):
     got = {r["user_id"]: (r["gaps"], r["gap_sum"], r["gap_min"], r["gap_max"]) for r in RF.purchase_gaps(ev).collect()}
     assert got == {1: (1, 1, 1, 1), 2: (0, 0, None, None), 3: (0, 0, None, None)}
+
+
+def test_rfm_frequency_can_count_every_purchase(ev):
+    got = {r["user_id"]: r["frequency"] for r in RF.rfm_metrics(ev, count_all_purchases=True).collect()}
+    assert got == {1: 2, 2: 1, 3: 1}
