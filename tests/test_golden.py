@@ -152,3 +152,35 @@ def test_purchase_gaps(ev):
 def test_rfm_frequency_can_count_every_purchase(ev):
     got = {r["user_id"]: r["frequency"] for r in RF.rfm_metrics(ev, count_all_purchases=True).collect()}
     assert got == {1: 2, 2: 1, 3: 1}
+
+
+def _cells(df, cohort_col):
+    return {(r[cohort_col], r["period"]): (r["retention_count"], r["cohort_size"]) for r in df.collect()}
+
+
+def test_weekly_and_monthly_retention(ev):
+    weekly = _cells(R.retention_by_grain(ev, "week"), "cohort_week")
+    mon23, mon30 = D(2019, 12, 23), D(2019, 12, 30)
+    assert weekly == {(mon23, 0): (2, 2), (mon23, 1): (2, 2), (mon30, 0): (1, 1)}
+    monthly = _cells(R.retention_by_grain(ev, "month"), "cohort_month")
+    assert monthly == {(D(2019, 12, 1), 0): (3, 3), (D(2019, 12, 1), 1): (3, 3)}
+
+
+def test_retention_by_first_purchase_and_first_view(ev):
+    buys = _cells(R.retention_by_action(ev, "purchase"), "cohort_date")
+    assert buys == {
+        (D(2019, 12, 29), 0): (1, 1), (D(2019, 12, 29), 1): (1, 1),
+        (D(2019, 12, 30), 0): (1, 1), (D(2020, 1, 1), 0): (1, 1),
+    }
+    views = _cells(R.retention_by_action(ev, "view", R.ANY_ACTION), "cohort_date")
+    c1, c2 = D(2019, 12, 29), D(2019, 12, 30)
+    assert views == {
+        (c1, 0): (2, 2), (c1, 1): (2, 2), (c1, 3): (1, 2), (c1, 7): (1, 2),
+        (c2, 0): (1, 1), (c2, 2): (1, 1),
+    }
+
+
+def test_retention_n_day(ev):
+    got = {(r["cohort_date"], r["period"]): r["retention_rate"] for r in R.retention_n_day(ev).collect()}
+    c1, c2 = D(2019, 12, 29), D(2019, 12, 30)
+    assert got == {(c1, 1): 1.0, (c1, 3): 0.5, (c1, 7): 0.5, (c2, 1): 0.0, (c2, 3): 0.0, (c2, 7): None}
