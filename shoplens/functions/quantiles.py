@@ -100,8 +100,22 @@ def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequenc
     )
     firsts = hit.groupBy("j", "i").agg(F.min("v").alias("v"))
     found = firsts.agg(F.map_from_entries(F.collect_list(F.struct(F.col("j") * m + F.col("i"), "v"))).alias("found"))
+
+    # The answer is exact when each band holds it: fewer than q * n rows lie
+    # below the band, and the band reaches q * n. Should the sketch ever miss,
+    # fail loudly rather than return a wrong value.
+    missed = F.lit(False)
+    for j, i in cells:
+        n_j = F.get(totals, F.lit(j))
+        low = F.get(below, F.lit(j * m + i)).cast("decimal(38,0)") * F.lit(fracs[i].denominator) >= F.lit(fracs[i].numerator) * n_j
+        high = F.try_element_at(F.col("found"), F.lit(j * m + i)).isNull()
+        missed = missed | ((n_j > 0) & (low | high))
+    guard = F.when(missed, F.raise_error(F.lit("exact quantile band missed its target; raise the bracket accuracy")))
     return found.select(
-        *[F.array(*[F.try_element_at(F.col("found"), F.lit(j * m + i)) for i in range(m)]).alias(c) for j, c in enumerate(cols)]
+        *[
+            F.coalesce(guard, F.array(*[F.try_element_at(F.col("found"), F.lit(j * m + i)) for i in range(m)])).alias(c)
+            for j, c in enumerate(cols)
+        ]
     )
 
 
