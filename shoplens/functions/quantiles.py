@@ -94,23 +94,21 @@ def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequenc
     fracs = [Fraction(q).limit_denominator(1_000_000) for q in probs]
     num = F.array(*[F.lit(f.numerator) for f in fracs])
     den = F.array(*[F.lit(f.denominator) for f in fracs])
-    hit = ranked.where(
-        F.col("cum").cast("decimal(38,0)") * F.get(den, F.col("i"))
-        >= F.get(num, F.col("i")).cast("decimal(38,0)") * F.get(totals, F.col("j"))
+    target = F.get(num, F.col("i")).cast("decimal(38,0)") * F.get(totals, F.col("j"))
+    scale = F.get(den, F.col("i"))
+    below_band = F.get(below, F.col("j") * m + F.col("i")).cast("decimal(38,0)")
+    per_cell = ranked.groupBy("j", "i").agg(
+        F.min(F.when(F.col("cum").cast("decimal(38,0)") * scale >= target, F.col("v"))).alias("v"),
+        # Exact only if the band holds the answer: fewer than q * n rows below
+        # it, and a band row reaching q * n. Every cell with rows has its band
+        # here, since the lower edge is itself a value of the data.
+        F.max((below_band * scale >= target).cast("int")).alias("low_miss"),
     )
-    firsts = hit.groupBy("j", "i").agg(F.min("v").alias("v"))
-    found = firsts.agg(F.map_from_entries(F.collect_list(F.struct(F.col("j") * m + F.col("i"), "v"))).alias("found"))
-
-    # The answer is exact when each band holds it: fewer than q * n rows lie
-    # below the band, and the band reaches q * n. Should the sketch ever miss,
-    # fail loudly rather than return a wrong value.
-    missed = F.lit(False)
-    for j, i in cells:
-        n_j = F.get(totals, F.lit(j))
-        low = F.get(below, F.lit(j * m + i)).cast("decimal(38,0)") * F.lit(fracs[i].denominator) >= F.lit(fracs[i].numerator) * n_j
-        high = F.try_element_at(F.col("found"), F.lit(j * m + i)).isNull()
-        missed = missed | ((n_j > 0) & (low | high))
-    guard = F.when(missed, F.raise_error(F.lit("exact quantile band missed its target; raise the bracket accuracy")))
+    found = per_cell.agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("j") * m + F.col("i"), "v"))).alias("found"),
+        F.max((F.col("v").isNull() | (F.col("low_miss") == 1)).cast("int")).alias("missed"),
+    )
+    guard = F.when(F.col("missed") == 1, F.raise_error(F.lit("exact quantile band missed its target; raise the bracket accuracy")))
     return found.select(
         *[
             F.coalesce(guard, F.array(*[F.try_element_at(F.col("found"), F.lit(j * m + i)) for i in range(m)])).alias(c)
