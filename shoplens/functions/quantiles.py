@@ -117,12 +117,21 @@ def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequenc
     )
 
 
-def count_cuts_at_or_below(value: Column | str, cuts: Column) -> Column:
+def count_cuts_at_or_below(value: Column | str, cuts: Column, n: int) -> Column:
     """Number of distinct cut points <= value; NULL for a NULL value.
 
-    Equal cut points merge, and a value equal to a cut counts it, so equal
-    values always land in the same bucket. ``cuts`` must be a column, not a
-    subquery, as it is used inside a lambda.
+    ``cuts`` is an array of ``n`` quantiles in ascending order, as the
+    quantile functions return them. Equal cut points merge, and a value
+    equal to a cut counts it, so equal values always land in the same
+    bucket. The count is unrolled into plain comparisons, which stay inside
+    generated code (a lambda over the array would be interpreted per row).
     """
     v = col_or_name(value).cast("double")
-    return F.when(v.isNotNull(), F.size(F.filter(F.array_distinct(cuts), lambda c: c <= v)))
+    total = F.lit(0)
+    for k in range(n):
+        c = cuts[k]
+        new = c.isNotNull() & (c <= v)
+        if k > 0:
+            new = new & (cuts[k - 1].isNull() | (c != cuts[k - 1]))
+        total = total + F.coalesce(new, F.lit(False)).cast("int")
+    return F.when(v.isNotNull(), total)

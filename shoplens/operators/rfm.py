@@ -71,7 +71,7 @@ def rfm_scores(rfm: DataFrame, buckets: int = 5) -> DataFrame:
     cuts = exact_quantiles_by_column(rfm, metrics, probs)
     # One scalar subquery holding the three arrays of cut points.
     with_cuts = rfm.withColumn("_cuts", cuts.select(F.array(*metrics)).scalar())
-    b = {m: count_cuts_at_or_below(m, F.col("_cuts")[j]) for j, m in enumerate(metrics)}
+    b = {m: count_cuts_at_or_below(m, F.col("_cuts")[j], len(probs)) for j, m in enumerate(metrics)}
     return with_cuts.select(
         *RFM_COLUMNS,
         (F.lit(buckets) - b["recency"]).cast("int").alias("r_score"),

@@ -65,7 +65,7 @@ def test_score_buckets(spark, values, cuts, buckets):
         assert q == [float(c) for c in cuts]
     got = (
         df.withColumn("c", F.array(*[F.lit(v) for v in q]))
-        .select("x", count_cuts_at_or_below("x", F.col("c")).alias("b"))
+        .select("x", count_cuts_at_or_below("x", F.col("c"), 4).alias("b"))
         .orderBy("x")
         .collect()
     )
