@@ -274,8 +274,11 @@ def funnel_steps(ev: DataFrame, unit: str = "user_session", steps: Sequence[str]
         unit, "event_type", "event_timestamp"
     )
     parts = int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hot units of every later step in one pass over the funnel's rows.
-    hot = _hot_keys(rows.where(F.col("event_type").isin(list(steps[1:]))), [unit, "event_type"], parts)
+    # Hot units of every later step in one pass. Only the unit and type are
+    # read, so the time text is not parsed; rows without a readable time may
+    # be counted too, which only widens the salted set.
+    typed = ev.where(F.col(unit).isNotNull() & F.col("event_type").isin(list(steps[1:]))).select(unit, "event_type")
+    hot = _hot_keys(typed, [unit, "event_type"], parts)
     counts = []
     reached = None
     for i, step in enumerate(steps):
