@@ -157,6 +157,23 @@ def fill_for_display(df: DataFrame, cols: Sequence[str] = ("brand", "category_co
     return out
 
 
+def brand_spelling_audit(ev: DataFrame, directory: DataFrame) -> DataFrame:
+    """Logged brand spellings that match a directory brand only after trimming and lower-casing.
+
+    ``logged_brand, brand, rows``: each such spelling, the directory brand
+    it stands for, and its rows. These rows get no tier from exact-match
+    enrichment. Rows are counted per spelling first (a grouped aggregate),
+    so the comparison with the directory runs over distinct spellings only.
+    """
+    spellings = ev.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("rows"))
+    known = directory.select(F.col("brand").alias("listed")).where(F.col("listed").isNotNull())
+    norm = F.lower(F.trim(F.col("logged_brand")))
+    candidates = spellings.select(F.col("brand").alias("logged_brand"), "rows").join(known, norm == F.col("listed"), "inner")
+    return candidates.where(F.col("logged_brand") != F.col("listed")).select(
+        "logged_brand", F.col("listed").alias("brand"), F.col("rows").cast("long")
+    )
+
+
 def calendar_columns(ev: DataFrame) -> DataFrame:
     """Add ``week`` (ISO ``YYYY-Www``), ``month`` (``yyyy-MM``) and UTC ``hour``."""
     return (

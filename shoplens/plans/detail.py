@@ -92,6 +92,21 @@ SELECT * FROM detail WHERE event_timestamp IS NULL
 )
 
 
+def brand_spelling_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Brand spellings in the detail rows that miss the brand directory only by case or blanks."""
+    return C.brand_spelling_audit(detail_events(spark, root), read_table(spark, root, "brand_directory"))
+
+
+BRAND_SPELLING_AUDIT_SQL = with_detail(
+    """
+, s AS (SELECT brand AS logged_brand, count(*) AS rows FROM detail WHERE brand IS NOT NULL GROUP BY brand)
+SELECT s.logged_brand, b.brand, s.rows
+FROM s JOIN brand_directory b ON lower(trim(s.logged_brand)) = b.brand
+WHERE s.logged_brand <> b.brand
+"""
+)
+
+
 def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows flagged when the price is non-positive or above the 99.9th percentile."""
     return PR.flag_price_outliers(detail_events(spark, root), 0.999)

@@ -184,3 +184,15 @@ def test_retention_n_day(ev):
     got = {(r["cohort_date"], r["period"]): r["retention_rate"] for r in R.retention_n_day(ev).collect()}
     c1, c2 = D(2019, 12, 29), D(2019, 12, 30)
     assert got == {(c1, 1): 1.0, (c1, 3): 0.5, (c1, 7): 0.5, (c2, 1): 0.0, (c2, 3): 0.0, (c2, 7): None}
+
+
+def test_brand_spelling_audit(spark, ev):
+    # A made-up directory and two made-up misspelt rows.
+    directory = spark.createDataFrame([("acme",), ("zed",)], "brand string")
+    extra = spark.createDataFrame(
+        [("2020-01-02 00:00:00 UTC", "view", 9, 1, None, "Acme", 1.0, 9, "s9"),
+         ("2020-01-02 00:00:01 UTC", "view", 9, 1, None, " zed ", 1.0, 9, "s9")], ev.columns[:9]
+    )
+    rows = C.clean_events(ev.select(*ev.columns[:9]).unionByName(extra))
+    got = sorted(map(tuple, C.brand_spelling_audit(rows, directory).collect()))
+    assert got == [(" zed ", "zed", 1), ("Acme", "acme", 1)]
