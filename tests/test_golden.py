@@ -12,6 +12,7 @@ from shoplens.operators import profile as P
 from shoplens.operators import quality as Q
 from shoplens.operators import retention as R
 from shoplens.operators import rfm as RF
+from shoplens.sources.schema import RAW_SCHEMA
 from tests.golden import golden_raw
 
 D = dt.date
@@ -191,7 +192,7 @@ def test_brand_spelling_audit(spark, ev):
     directory = spark.createDataFrame([("acme",), ("zed",)], "brand string")
     extra = spark.createDataFrame(
         [("2020-01-02 00:00:00 UTC", "view", 9, 1, None, "Acme", 1.0, 9, "s9"),
-         ("2020-01-02 00:00:01 UTC", "view", 9, 1, None, " zed ", 1.0, 9, "s9")], ev.columns[:9]
+         ("2020-01-02 00:00:01 UTC", "view", 9, 1, None, " zed ", 1.0, 9, "s9")], RAW_SCHEMA
     )
     rows = C.clean_events(ev.select(*ev.columns[:9]).unionByName(extra))
     got = sorted(map(tuple, C.brand_spelling_audit(rows, directory).collect()))
