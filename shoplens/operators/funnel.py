@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import ratio
+from shoplens.operators.clean import enrich_with_dimension
 
 FUNNEL_COLUMNS = ["event_type", "session_count", "user_count", "dimension", "dt", "brand"]
 
@@ -125,6 +126,49 @@ def cart_abandonment(ev: DataFrame) -> DataFrame:
     return per_day.withColumn("abandonment_rate", ratio("abandoned_sessions", "cart_sessions"))
 
 
+def promo_day_conversion(ev: DataFrame, catalog: DataFrame, max_price_ratio: float = 0.9) -> DataFrame:
+    """Per listed product: session conversion on its promotion days against its other days.
+
+    A product's day is a promotion day when its lowest positive known event
+    price that day is at most ``max_price_ratio`` times the catalog list
+    price. Per kind of day: ``*_view_sessions`` and ``*_purchase_sessions``
+    (distinct sessions with a view, or a purchase, of the product on such a
+    day) and their ratio. Rows are reduced to (product, day, session) flags
+    before the per-day price is joined back, so a busy product-day is
+    collapsed map-side; the catalog joins after a size check.
+    """
+    rows = ev.where(F.col("product_id").isNotNull() & F.col("dt").isNotNull() & F.col("user_session").isNotNull())
+    rows = enrich_with_dimension(rows, catalog, "product_id", ["list_price"]).where(F.col("list_price").isNotNull())
+    p = F.col("price")
+    per_day = rows.groupBy("product_id", "dt").agg(
+        (F.min(F.when(p.isNotNull() & ~F.isnan(p) & (p > 0), p)) <= F.max("list_price") * F.lit(float(max_price_ratio))).alias("promo")
+    )
+    et = F.col("event_type")
+    per_session = rows.groupBy("product_id", "dt", "user_session").agg(
+        F.max((et == "view").cast("int")).alias("viewed"), F.max((et == "purchase").cast("int")).alias("bought")
+    )
+    tagged = per_session.join(per_day, ["product_id", "dt"]).withColumn("promo", F.coalesce("promo", F.lit(False)))
+
+    def sessions(promo: bool, flag: str):
+        return F.count_distinct(F.when((F.col("promo") == promo) & (F.col(flag) == 1), F.col("user_session")))
+
+    out = tagged.groupBy("product_id").agg(
+        sessions(True, "viewed").alias("promo_view_sessions"),
+        sessions(True, "bought").alias("promo_purchase_sessions"),
+        sessions(False, "viewed").alias("regular_view_sessions"),
+        sessions(False, "bought").alias("regular_purchase_sessions"),
+    )
+    return out.select(
+        "product_id",
+        "promo_view_sessions",
+        "promo_purchase_sessions",
+        ratio("promo_purchase_sessions", "promo_view_sessions").alias("promo_conversion"),
+        "regular_view_sessions",
+        "regular_purchase_sessions",
+        ratio("regular_purchase_sessions", "regular_view_sessions").alias("regular_conversion"),
+    )
+
+
 def funnel_stats(ev: DataFrame, top_n: int = 20, top: DataFrame | None = None) -> DataFrame:
     """The funnel mart: global, daily and top-brand funnels in one table.
 

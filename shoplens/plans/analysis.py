@@ -422,6 +422,42 @@ GROUP BY 1, 2
 """
 )
 
+def promo_day_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed product: session conversion on days priced at least 10% under list, against other days."""
+    catalog = spark.read.parquet(f"{root.rstrip('/')}/product_catalog.parquet")
+    return FN.promo_day_conversion(detail_events(spark, root), catalog, 0.9)
+
+
+PROMO_DAY_CONVERSION_SQL = with_detail(
+    """
+, r AS (
+  SELECT d.product_id, d.dt, d.user_session, d.event_type, d.price, c.list_price
+  FROM detail d JOIN product_catalog c ON c.product_id = d.product_id
+  WHERE d.dt IS NOT NULL AND d.user_session IS NOT NULL AND c.list_price IS NOT NULL
+)
+, days AS (
+  SELECT product_id, dt,
+         min(CASE WHEN price > 0 AND NOT isnan(price) THEN price END) <= max(list_price) * 0.9 AS promo
+  FROM r GROUP BY product_id, dt
+)
+, k AS (SELECT r.*, coalesce(days.promo, false) AS promo FROM r JOIN days USING (product_id, dt))
+, c AS (
+  SELECT product_id,
+    count(DISTINCT CASE WHEN promo AND event_type = 'view' THEN user_session END) AS promo_view_sessions,
+    count(DISTINCT CASE WHEN promo AND event_type = 'purchase' THEN user_session END) AS promo_purchase_sessions,
+    count(DISTINCT CASE WHEN NOT promo AND event_type = 'view' THEN user_session END) AS regular_view_sessions,
+    count(DISTINCT CASE WHEN NOT promo AND event_type = 'purchase' THEN user_session END) AS regular_purchase_sessions
+  FROM k GROUP BY product_id
+)
+SELECT product_id, promo_view_sessions, promo_purchase_sessions,
+  CASE WHEN promo_view_sessions = 0 THEN NULL ELSE promo_purchase_sessions::DOUBLE / promo_view_sessions END AS promo_conversion,
+  regular_view_sessions, regular_purchase_sessions,
+  CASE WHEN regular_view_sessions = 0 THEN NULL ELSE regular_purchase_sessions::DOUBLE / regular_view_sessions END AS regular_conversion
+FROM c
+"""
+)
+
+
 def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Per day: carting sessions, those without a purchase that day, and their share."""
     return FN.cart_abandonment(parsed_events(spark, root))
