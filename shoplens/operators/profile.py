@@ -219,6 +219,23 @@ def category_skew(df: DataFrame, n: int = 30) -> DataFrame:
     return key_skew(df, "category_code", n)
 
 
+def copy_share_by_day(parsed: DataFrame) -> DataFrame:
+    """Per day: raw rows, the rows that repeat another row, and their share.
+
+    Rows repeat each other when they agree on the instant and the eight
+    other raw columns, whatever the time spelling; a group of n such rows
+    holds n - 1 copies. Rows whose time does not parse have no day and are
+    left out. Two grouped aggregates: copy groups collapse map-side, however
+    often one row was re-sent.
+    """
+    keys = ["dt", "event_timestamp"] + [c for c in RAW_COLUMNS if c != "event_time"]
+    groups = parsed.where(F.col("dt").isNotNull()).groupBy(*keys).agg(_count().alias("n"))
+    per_day = groups.groupBy("dt").agg(
+        F.sum("n").cast("long").alias("rows"), F.sum(F.col("n") - 1).cast("long").alias("copies")
+    )
+    return per_day.withColumn("copy_share", ratio("copies", "rows"))
+
+
 def sample_prices(df: DataFrame, n: int = 500_000, seed: int = 42) -> DataFrame:
     """Random sample of positive prices for plotting a distribution.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import profile as P
 from shoplens.operators.quality import missing_rate_tiers as label_missing_rates
-from shoplens.plans.common import raw_events
+from shoplens.operators.clean import parse_and_flag
+from shoplens.plans.common import event_timestamp_sql, raw_events
 from shoplens.session import fresh_dir
 from shoplens.sources.reports import LONG_FORM_SCHEMA, read_report_results, report_csv_export, report_json_export
 from shoplens.sources.schema import RAW_COLUMNS
@@ -137,6 +138,24 @@ BRAND_SKEW_SQL = _skew_sql("brand")
 CATEGORY_SKEW_SQL = _skew_sql("category_code")
 
 
+def late_copy_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: raw rows that repeat another row (exact or in the other time spelling), and their share."""
+    return P.copy_share_by_day(parse_and_flag(raw_events(spark, root)))
+
+
+LATE_COPY_SHARE_SQL = f"""
+WITH p AS (
+  SELECT *, {event_timestamp_sql("event_time")} AS ts FROM shop_events
+),
+g AS (
+  SELECT CAST(ts AS DATE) AS dt, count(*) AS n FROM p WHERE ts IS NOT NULL
+  GROUP BY ts, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+)
+SELECT dt, sum(n)::BIGINT AS rows, sum(n - 1)::BIGINT AS copies, sum(n - 1)::DOUBLE / sum(n) AS copy_share
+FROM g GROUP BY dt
+"""
+
+
 def sample_prices(spark: SparkSession, root: str) -> DataFrame:
     """Seeded random sample of positive raw prices, half a million at most."""
     return P.sample_prices(raw_events(spark, root), 500_000, seed=42)

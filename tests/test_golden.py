@@ -197,3 +197,9 @@ def test_brand_spelling_audit(spark, ev):
     rows = C.clean_events(ev.select(*ev.columns[:9]).unionByName(extra))
     got = sorted(map(tuple, C.brand_spelling_audit(rows, directory).collect()))
     assert got == [(" zed ", "zed", 1), ("Acme", "acme", 1)]
+
+
+def test_copy_share_by_day(raw):
+    got = {r["dt"]: (r["rows"], r["copies"]) for r in P.copy_share_by_day(C.parse_and_flag(raw)).collect()}
+    assert got[D(2019, 12, 29)] == (5, 1)
+    assert sum(c for _, c in got.values()) == 1
