@@ -12,7 +12,9 @@ threshold. The join is exact:
 3. Sets that share a prefix n-gram are compared after length and positional
    filters, each pair once. First every set meets the most typical set of each
    n-gram; only sets that this leaves in different components meet each other.
-4. A suffix filter bounds the overlap of a pair before it is counted.
+4. A suffix filter bounds the overlap of a pair by how many n-grams each set has
+   in each stretch of the order of hashes. Only texts of the pairs that pass are
+   read again to count what they share.
 
 Set ids and n-gram hashes have 64 bits: among n texts, the chance that any two
 different sets share an id is below n * n / 2**65.
@@ -49,7 +51,7 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _describe(size: int):
-    """Per text its id, set id and set size; per task the slices of its count sketch."""
+    """Per text its id, set id, set size and stretches; per task the slices of its count sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_CELLS, np.int32)
@@ -59,7 +61,7 @@ def _describe(size: int):
                 np.add.at(counts, (hashes % np.uint64(SKETCH_CELLS)).astype(np.int64), 1)
             none = pa.nulls(len(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([set_id(h) for _, h in rows], pa.int64()), pa.array([len(h) for _, h in rows], pa.int32()), none.cast(pa.int32()), none.cast(pa.binary())],
+                [batch.column(0), pa.array([set_id(h) for _, h in rows], pa.int64()), pa.array([len(h) for _, h in rows], pa.int32()), none.cast(pa.int32()), pa.array([stretches(h).tobytes() for _, h in rows], pa.binary())],
                 ["id", "s", "n", "slice", "counts"],
             )
         parts = [x.tobytes() for x in np.split(counts, SKETCH_SLICES)]
@@ -150,20 +152,29 @@ def _sets(size: int, shared_bits):
     return run
 
 
-def overlap(a: np.ndarray, b: np.ndarray, need: int) -> int:
-    """Common elements of two sorted arrays, or -1 if there must be fewer than ``need``.
+def stretches(hashes: np.ndarray) -> np.ndarray:
+    """How many elements a set has in equal stretches of the hash order, a few in each."""
+    bits = max(3, (len(hashes) // 4).bit_length())
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint32)
 
-    The suffix filter cuts both arrays at the same few values: no stretch can
-    share more than the shorter of its two sides has.
-    """
-    cuts = a[:: max(1, len(a) // 16)][1:]
-    in_a = np.diff(np.searchsorted(a, cuts), prepend=0, append=len(a))
-    in_b = np.diff(np.searchsorted(b, cuts), prepend=0, append=len(b))
-    in_a[-1], in_b[-1] = len(a) - in_a[:-1].sum(), len(b) - in_b[:-1].sum()
-    if np.minimum(in_a, in_b).sum() < need:
-        return -1
-    at = np.searchsorted(b, a)
-    return int((b[np.minimum(at, len(b) - 1)] == a).sum())
+
+def most_common(x: np.ndarray, y: np.ndarray) -> int:
+    """Most elements that two sets can share: in no stretch more than the smaller count."""
+    if len(x) < len(y):
+        x, y = y, x
+    return int(np.minimum(x.reshape(len(y), -1).sum(1), y).sum())
+
+
+def _may_share_enough(percent: int):
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            keep = []
+            for x, y in zip(part["marks_a"], part["marks_b"], strict=True):
+                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+                keep.append((100 + percent) * most_common(x, y) >= percent * int(x.sum() + y.sum()))
+            yield part.loc[keep, ["a", "b"]]
+
+    return run
 
 
 def _linked(percent: int):
@@ -172,8 +183,7 @@ def _linked(percent: int):
             keep = []
             for x, y in zip(part["grams_a"], part["grams_b"], strict=True):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                need = -(-percent * (len(x) + len(y)) // (100 + percent))
-                common = overlap(x, y, need)
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield part.loc[keep, ["a", "b"]]
 
@@ -187,6 +197,22 @@ def _may_link(percent: int):
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left * (100 + percent) >= (n + m) * percent)
 
 
+def _sets_of(docs: DataFrame, pairs: DataFrame, marks: DataFrame, size: int) -> DataFrame:
+    """The n-gram sets of all texts in ``pairs``, read again from the texts.
+
+    A bit filter of fixed size on the ids keeps other texts from being sent
+    about. It can let a text through that is in no pair, never the reverse.
+    """
+    wanted = pairs.select(F.col("a").alias("s")).union(pairs.select("b")).distinct()
+    key = F.xxhash64("id")
+    cells = marks.select("s", "id").join(wanted, "s", "left_semi").select(key.bitwiseAND(F.lit(FILTER_BITS - 1)).alias("cell"))
+    words = cells.groupBy(F.shiftright("cell", 6).alias("w")).agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
+    return docs.select(key.alias("k"), "text").mapInArrow(_sets(size, shared_bits), "s long, grams binary").dropDuplicates(["s"])
+
+
 def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked, directly or through others.
 
@@ -201,24 +227,22 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     tables.small_batches(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = tables.store(docs.mapInArrow(_describe(size), "id long, s long, n int, slice int, counts binary"), "described")
-    members = described.where("slice is null").select("id", "s", "n")
+    members = described.where("slice is null").select("id", "s", "n", "counts")
     rank = spark.sparkContext.broadcast(_common_rank(described))
 
     grams = docs.select("text").mapInArrow(_prefixes(size, percent, rank), "h long, s long, n int, p int")
     shared = grams.repartition("h").sortWithinPartitions("h", "s").mapInArrow(_shared_only, "h long, s long, n int, p int")
     shared = tables.store(shared, "shared")
 
-    involved = members.join(shared.select("s").distinct(), "s", "left_semi").groupBy("s").agg(F.min("id").alias("id"))
-    key = F.xxhash64("id")
-    cells = involved.select(key.bitwiseAND(F.lit(FILTER_BITS - 1)).alias("cell"))
-    words = cells.groupBy(F.shiftright("cell", 6).alias("w")).agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    sets = docs.select(key.alias("k"), "text").mapInArrow(_sets(size, spark.sparkContext.broadcast(bits)), "s long, grams binary")
-    sets = tables.store(sets.dropDuplicates(["s"]), "sets")
+    marks = members.where("n > 0").groupBy("s").agg(F.min("id").alias("id"), F.first("counts").alias("marks"))
+    marks = tables.store(marks, "marks")
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.join(marks.select(F.col("s").alias("a"), F.col("marks").alias("marks_a")), "a")
+        pairs = pairs.join(marks.select(F.col("s").alias("b"), F.col("marks").alias("marks_b")), "b")
+        pairs = tables.store(pairs.mapInPandas(_may_share_enough(percent), "a long, b long"), "pairs")
+        sets = tables.store(_sets_of(docs, pairs, marks, size), "sets")
         pairs = pairs.join(sets.select(F.col("s").alias("a"), F.col("grams").alias("grams_a")), "a")
         pairs = pairs.join(sets.select(F.col("s").alias("b"), F.col("grams").alias("grams_b")), "b")
         return pairs.mapInPandas(_linked(percent), "a long, b long")
@@ -237,7 +261,7 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     more = tables.store(links(rest.select(F.col("x.s").alias("a"), F.col("y.s").alias("b"))), "links")
     roots = tables.store(connected_components(found.union(more)), "roots")
 
-    members = members.join(roots.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
+    members = members.select("id", "s", "n").join(roots.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
     smallest = members.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
     return members.join(smallest.select("root", "component_id", F.lit(True).alias("grouped")), "root", "left").select(
         F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"),
