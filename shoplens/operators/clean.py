@@ -188,19 +188,13 @@ def enrich_with_dimension(
     dim: DataFrame,
     on: str | Sequence[str],
     columns: Sequence[str] | None = None,
-    max_broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
     """Left-join dimension attributes onto every row, without multiplying rows.
 
-    The dimension key must be unique. Keys are compared exactly. When the
-    dimension is known to be small (its row count is checked against
-    ``max_broadcast_rows``) it is broadcast, so the event side is never
-    shuffled; a larger dimension falls back to a shuffled join that adaptive
-    execution can still split on skewed keys.
+    The dimension key must be unique. Keys are compared exactly. Spark
+    broadcasts the dimension if its size in bytes allows; otherwise the join is
+    shuffled, and adaptive execution can split skewed keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     cols = list(columns) if columns is not None else [c for c in dim.columns if c not in keys]
-    side = dim.select(*keys, *cols)
-    if side.count() <= max_broadcast_rows:
-        side = F.broadcast(side)
-    return ev.join(side, keys, "left")
+    return ev.join(dim.select(*keys, *cols), keys, "left")

@@ -425,7 +425,7 @@ GROUP BY 1, 2
 def promo_day_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Per listed product: session conversion on days priced at least 10% under list, against other days."""
     catalog = spark.read.parquet(f"{root.rstrip('/')}/product_catalog.parquet")
-    return FN.promo_day_conversion(detail_events(spark, root), catalog, 0.9)
+    return FN.promo_day_conversion(parsed_events(spark, root), catalog, 0.9)
 
 
 PROMO_DAY_CONVERSION_SQL = with_detail(

@@ -73,9 +73,7 @@ def test_dimension_join_broadcasts_small_side(spark, root):
     dim = spark.read.parquet(f"{root}/brand_directory.parquet")
     p = plan(C.enrich_with_dimension(ev, dim, "brand", ["tier"]))
     assert "BroadcastHashJoin" in p
-    # Above the size check no hint is given; the optimizer picks the join from
-    # its own statistics, and rows are neither lost nor multiplied.
-    assert C.enrich_with_dimension(ev, dim, "brand", ["tier"], max_broadcast_rows=10).count() == ev.count()
+    assert C.enrich_with_dimension(ev, dim, "brand", ["tier"]).count() == ev.count()
 
 
 def test_results_do_not_depend_on_partitioning(spark, root):

@@ -72,11 +72,11 @@ def test_serving_export_skips_missing(spark, tmp):
     out = serving_export(spark, {"a": f"{tmp}/m/a", "b": f"{tmp}/m/absent"}, f"{tmp}/serve")
     got = {r["table_name"]: (r["status"], r["row_count"]) for r in out.collect()}
     assert got == {"a": ("exported", 4), "b": ("missing", None)}
-    files = glob.glob(f"{tmp}/serve/a/*.csv")
+    one = serving_export(spark, {"a": f"{tmp}/m/a"}, f"{tmp}/serve2", single_file=True)
+    assert one.first()["row_count"] == 4
+    files = glob.glob(f"{tmp}/serve2/a/*.csv")
     assert len(files) == 1
     assert open(files[0]).readline().strip() == "brand,cnt"
-    many = serving_export(spark, {"a": f"{tmp}/m/a"}, f"{tmp}/serve2", max_single_file_rows=1)
-    assert many.first()["row_count"] == 4
 
 
 def test_report_files(spark, tmp):
