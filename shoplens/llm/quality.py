@@ -38,6 +38,27 @@ class OrdinalModel:
         return 1 - _sigmoid(self.thresholds - scores[:, None])
 
 
+PSEUDO_COUNT = 10.0
+
+
+def telling(features: list[np.ndarray], grades: np.ndarray, levels: int) -> np.ndarray:
+    """How much each feature tells: the log ratio of its shares below and above a threshold, at the best one.
+
+    A few pseudo-documents with the feature, dealt to both sides by their size,
+    keep rare features near 0.
+    """
+    value = np.zeros(CELLS)
+    for k in range(levels):
+        logs = []
+        for side in (grades <= k, grades > k):
+            cells = [f for f, mine in zip(features, side, strict=True) if mine]
+            count = np.bincount(np.concatenate(cells), minlength=CELLS) if cells else np.zeros(CELLS)
+            size = max(len(cells), 1)
+            logs.append(np.log((count + PSEUDO_COUNT * size / max(len(features), 1)) / size))
+        value = np.maximum(value, np.abs(logs[0] - logs[1]))
+    return value
+
+
 def fit(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate: float = 0.15, decay: float = 2e-4, seed: int = 5) -> OrdinalModel:
     """Fit by adaptive gradient steps on small batches.
 
@@ -47,7 +68,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate:
     levels = max(1, int(grades.max(initial=0)))
     weights, thresholds = np.zeros(CELLS), np.linspace(-1, 1, levels) if levels > 1 else np.zeros(1)
     seen, seen_thresholds = np.full(CELLS, 1e-3), np.full(levels, 1e-3)
-    sizes = np.array([len(f) for f in features])
+    sizes, value = np.array([len(f) for f in features]), telling(features, grades, levels)
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(features)), max(1, len(features) // 64)):
@@ -55,7 +76,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate:
                 continue
             cells = np.concatenate([features[k] for k in batch])
             row = np.repeat(np.arange(len(batch)), sizes[batch])
-            scores = np.bincount(row, weights[cells], len(batch))
+            scores = np.bincount(row, weights[cells] * value[cells], len(batch))
             edges = np.concatenate([np.full((len(batch), 1), -np.inf), thresholds - scores[:, None], np.full((len(batch), 1), np.inf)], 1)
             below = _sigmoid(edges)
             slope = below * (1 - below)
@@ -63,7 +84,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate:
             chance = np.maximum(below[at, k + 1] - below[at, k], 1e-9)
             slant = (slope[at, k + 1] - slope[at, k]) / chance  # of the loss, by the score
             step, inverse = np.unique(cells, return_inverse=True)
-            gradient = np.bincount(inverse, slant[row], len(step)) / len(batch) + decay * weights[step]
+            gradient = value[step] * np.bincount(inverse, slant[row], len(step)) / len(batch) + decay * weights[step]
             seen[step] += gradient**2
             weights[step] -= rate * gradient / np.sqrt(seen[step])
             move = np.zeros(levels + 2)
@@ -72,7 +93,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray, epochs: int = 12, rate:
             move = move[1:-1] / len(batch)
             seen_thresholds += move**2
             thresholds = np.maximum.accumulate(thresholds - rate * move / np.sqrt(seen_thresholds) + 0) + np.arange(levels) * 1e-6
-    return OrdinalModel(weights.astype(np.float32), thresholds)
+    return OrdinalModel((weights * value).astype(np.float32), thresholds)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
