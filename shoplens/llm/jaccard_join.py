@@ -275,6 +275,9 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop near duplicates: of each group of similar documents, the one with the smallest id stays."""
+    """Drop near duplicates: of each group of similar documents, the one with the smallest id stays.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     groups = similar_text_groups(docs)
     return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -9,11 +9,11 @@ dictionary and not on itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import tables
@@ -64,35 +64,42 @@ class Classifier:
         return self.languages[best], min((s for k, s in enumerate(sizes) if k != best), default=sizes[best] + 64) - sizes[best]
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Predict the language of every whole text.
-
-    Returns the id column, ``lang_pred``, ``score`` and ``rejected``. The score
-    is 0 at a tie, and every two bytes of margin halve what it lacks to 1. A
-    margin under ``min_margin`` bytes is rejected, which by default is a tie. Texts that are null or have
-    no letter are ``und`` with score 0, and rejected. Repeated rows are each
-    predicted; other columns are ignored, whatever their names.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+def predictor(spark: SparkSession, dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of ``lang_pred``, ``score`` and ``rejected``."""
+    shared = spark.sparkContext.broadcast(dictionaries)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         classifier = Classifier(shared.value)
-        for batch in batches:
+        for texts, letters in parts:
             found = [
                 classifier.predict(text.as_buffer().to_pybytes()) if letter else (UNKNOWN, 0)
-                for text, letter in zip(batch.column(1), batch.column(2).to_pylist(), strict=True)
+                for text, letter in zip(texts, letters.to_pylist(), strict=True)
             ]
             langs, margins = [x[0] for x in found], [x[1] for x in found]
-            columns = [batch.column(0), pa.array(langs, pa.string()), pa.array([1 - 2 ** (-m / 2) for m in margins], pa.float64()), pa.array([m < min_margin for m in margins], pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score", "rejected"])
+            columns = [pa.array(langs, pa.string()), pa.array([1 - 2 ** (-m / 2) for m in margins], pa.float64()), pa.array([m < min_margin for m in margins], pa.bool_())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+
+    tables.small_batches(spark)
+    predict = F.arrow_udf(run, "lang_pred string, score double, rejected boolean")
+    return lambda text: predict(F.lower(text), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
 
-    tables.small_batches(docs.sparkSession)
-    letter = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    out = docs.select(F.col(id_column).cast("long").alias("id"), F.lower(text_column).alias("text"), letter.alias("letter"))
-    return out.mapInArrow(run, "id long, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_column)
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Predict the language of every whole text.
+
+    Returns the id column, ``lang_pred``, ``score`` and ``rejected``. The score
+    is 0 at a tie, and every two bytes of margin halve what it lacks to 1. A
+    margin under ``min_margin`` bytes is rejected, which by default is a tie.
+    Texts that are null or have no letter are ``und`` with score 0, and
+    rejected. Repeated rows are each predicted; other columns are ignored,
+    whatever their names.
+    """
+    predict = predictor(docs.sparkSession, dictionaries, min_margin)
+    found = docs.select(F.col(id_column).cast("long").alias(id_column), predict(F.col(text_column)).alias("found"))
+    return found.select(id_column, "found.*")
 
 
-def in_held_out_fold(id_column: str) -> F.Column:
+def in_held_out_fold(id_column: str) -> Column:
     """True for the third of all ids that no dictionary may learn from."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
 
@@ -106,7 +113,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language stays unclear; fill in missing languages of the others."""
-    found = identify(docs, fit_dictionaries(docs.select(F.col("doc_id").alias("id"), "text", "lang")))
-    unclear = found.where("rejected").select("doc_id")
-    return docs.join(unclear, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents whose language stays unclear: null texts, those without a letter, and ties.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    predict = predictor(spark, fit_dictionaries(docs.select(F.col("doc_id").alias("id"), "text", "lang")))
+    return docs.where(~predict(F.col("text"))["rejected"])

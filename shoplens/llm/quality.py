@@ -8,12 +8,12 @@ model). All grades share the weights, so a rare grade learns from the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import tables
@@ -119,6 +119,21 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, most: int = 10_000) -> Or
     return fit([features[k] for k in order], grades[order])
 
 
+def grader(spark: SparkSession, model: OrdinalModel) -> Callable[[Column], Column]:
+    """A function from a text column to a struct of ``expected_grade`` and ``top_chance``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
+        for texts in parts:
+            scores = np.array([model.weights[f].sum(dtype=np.float64) for _, f in text_features(texts, CELLS)])
+            above = model.above(scores)
+            yield pa.StructArray.from_arrays([pa.array(above.sum(1)), pa.array(above[:, -1])], ["expected_grade", "top_chance"])
+
+    tables.small_batches(spark)
+    return F.arrow_udf(run, "expected_grade double, top_chance double")
+
+
 def grade(docs: DataFrame, model: OrdinalModel, least_chance: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Grade every whole text.
 
@@ -127,19 +142,8 @@ def grade(docs: DataFrame, model: OrdinalModel, least_chance: float = 0.5, id_co
     graded as an empty one; repeated rows are each graded. Other columns are
     ignored, whatever their names.
     """
-    tables.small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            scores = np.array([model.weights[f].sum(dtype=np.float64) for _, f in text_features(batch.column(1), CELLS)])
-            above = model.above(scores)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(1)), pa.array(above[:, -1])], ["id", "expected_grade", "top_chance"])
-
-    out = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    out = out.mapInArrow(run, "id long, expected_grade double, top_chance double")
-    return out.select(F.col("id").alias(id_column), "expected_grade", "top_chance", (F.col("top_chance") >= least_chance).alias("selected"))
+    found = docs.select(F.col(id_column).cast("long").alias(id_column), grader(docs.sparkSession, model)(F.col(text_column)).alias("found"))
+    return found.select(id_column, "found.*", (F.col("found.top_chance") >= least_chance).alias("selected"))
 
 
 def label_grades(labels: DataFrame) -> DataFrame:
@@ -159,6 +163,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are not selected."""
-    poor = grade(docs, _model(spark, docs, root)).where("not selected").select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """Keep documents that are likelier than not of the top grade, each judged by its own text."""
+    return docs.where(grader(spark, _model(spark, docs, root))(F.col("text"))["top_chance"] >= 0.5)

@@ -28,6 +28,14 @@ def test_languages_on_held_out_labels(spark):
     assert language_id.identify(docs, {}).where("rejected").count() == len(ODD)
 
 
+def test_language_stage_judges_each_row_by_its_text(spark):
+    english, french = "the words of a text that is long enough to learn from", "les mots du texte qui est assez long pour apprendre"
+    rows = [(1, english, "en"), (1, "123", "en"), (None, None, "fr"), (None, french, None), (2, french, "fr")]
+    kept = language_id.keep_identified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.text for r in kept.collect()) == [french, french, english]
+    assert kept.columns == ["doc_id", "text", "lang"]
+
+
 def test_grades_on_unseen_documents(spark):
     root = data_dir("sf0.1")
     docs = spark.read.parquet(f"{root}/documents.parquet")
