@@ -28,6 +28,7 @@ from shoplens.session import fresh_dir
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
+READ_BYTES = 1 << 28
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -196,7 +197,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    places = index.repartition("path", "frame").sortWithinPartitions("path", "frame", "offset")
+    # An index row is small but stands for a whole record, so tasks are counted by the bytes of the records.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // READ_BYTES)
+    places = index.repartition(tasks, "path", "frame").sortWithinPartitions("path", "frame", "offset")
     return places.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary")
 
 
