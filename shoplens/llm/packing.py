@@ -156,9 +156,14 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
 
     Pieces are dealt evenly into blocks of some thousands, each packed on its
     own, so that every block leaves at most a few sequences partly filled.
-    Without a stated limit, documents and attention cost never bind.
+    Without a stated limit, documents and attention cost never bind. A column
+    ``ids`` is joined on after placing, so that blocks stay small.
     """
-    pieces = tables.store(pieces, "pieces")
+    with_ids = "ids" in pieces.columns
+    if with_ids:
+        pieces = pieces.withColumn("row", F.monotonically_increasing_id())
+    stored = tables.store(pieces, "pieces")
+    pieces = stored.drop("ids")
     blocks = -(-pieces.count() // BLOCK_PIECES) or 1
     limits = (tokens, documents or tokens, attention or tokens * tokens)
 
@@ -168,15 +173,20 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
     dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).cast("int"))
-    return dealt.groupBy("block").applyInPandas(place, ", ".join([*columns, "sequence_id long", "offset long"]))
+    placed = dealt.groupBy("block").applyInPandas(place, ", ".join([*columns, "sequence_id long", "offset long"]))
+    return placed.join(stored.select("row", "ids"), "row").drop("row") if with_ids else placed
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, one row for each piece."""
+def pack_documents(spark: SparkSession, docs: DataFrame, root: str, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Pack documents into sequences of 4096 tokens, one row for each piece.
+
+    The ``ids`` of a piece belong at its ``offset`` in the sequence.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(tokenized_pieces(docs, tokenizer, with_ids=False).drop("ids"))
+    pieces = tokenized_pieces(docs, tokenizer, with_ids=with_ids)
+    return pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack the whole ``documents`` table."""
-    return pack_documents(spark, tables.read(spark, root, "documents"), root)
+    """Where each piece of the whole ``documents`` table goes, with a digest of its ids."""
+    return pack_documents(spark, tables.read(spark, root, "documents"), root, with_ids=False)

@@ -60,6 +60,19 @@ def test_packing_keeps_every_capacity(rule):
     assert len(np.unique(sequence)) <= 1.1 * lengths.sum() / 4096
 
 
+def test_packed_sequences_hold_every_token(spark):
+    path = tokenizer("word_bpe_49k.json")
+    encoder, texts = packing.WordEncoder(path), {}
+    for r in packing.pack_documents(spark, spark.createDataFrame(ODD, "doc_id long, text string"), "", path).collect():
+        assert len(r.ids) == 4 * r.length
+        texts.setdefault((r.doc_id, r.piece), []).append(bytes(r.ids))
+    for key, text in ODD:
+        want = encoder.encode(text or "") + array("I", [packing.END_ID]).tobytes()
+        parts = [texts[key, k] for k in range(-(-len(want) // (4 * 4096)))]
+        assert b"".join(p[0] for p in parts) == want
+        assert {len(p) for p in parts} == {sum(k == key for k, _ in ODD)}
+
+
 def test_word_encoder_equals_the_tokenizer():
     encoder = packing.WordEncoder(tokenizer("word_bpe_49k.json"))
     for text in ("It's  a\ttest.\nÉté, ΣΑΣ x<|endoftext|>y 12,5", "", " ", "naïve é ́a 東京 don't.", "Word. word, WORD"):
