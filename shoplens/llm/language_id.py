@@ -2,7 +2,7 @@
 
 Each language is a zstandard dictionary of plain text. A text is compressed
 with every dictionary, and the language that makes it smallest wins. If the
-runner-up comes close, the prediction is rejected. Text is taken in lower case
+runner-up comes close for a text of that size, the prediction is rejected. Text is taken in lower case
 and compressed in short blocks, so that a long text keeps leaning on the
 dictionary and not on itself.
 """
@@ -21,6 +21,11 @@ from shoplens.llm import tables
 UNKNOWN = "und"
 LEVEL = 5
 BLOCK = 4000
+#: Margin, as a share of the compressed size, that a clear language exceeds. Of
+#: labelled documents outside the dictionaries and the held-out fold, one in 200
+#: of those predicted right stays below it, and so do most random strings and
+#: texts whose language has no dictionary.
+MIN_SHARE = 0.03
 
 
 def fit_dictionaries(labelled: DataFrame, documents: int = 120, excerpt: int = 1000) -> dict[str, bytes]:
@@ -54,17 +59,18 @@ class Classifier:
             content.precompute_compress(compression_params=how)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=content, compression_params=how))
 
-    def predict(self, text: bytes) -> tuple[str, int]:
-        """The language and its margin in bytes; ties go to the first by name."""
+    def predict(self, text: bytes) -> tuple[str, int, float]:
+        """The language, its margin in bytes and as a share of the compressed size; ties go to the first by name."""
         if not self.languages:
-            return UNKNOWN, 0
+            return UNKNOWN, 0, 0.0
         blocks = [text[k : k + BLOCK] for k in range(0, len(text), BLOCK)]
         sizes = [sum(len(c.compress(block)) for block in blocks) for c in self.compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)
-        return self.languages[best], min((s for k, s in enumerate(sizes) if k != best), default=sizes[best] + 64) - sizes[best]
+        margin = min((s for k, s in enumerate(sizes) if k != best), default=2 * sizes[best] + 64) - sizes[best]
+        return self.languages[best], margin, margin / max(1, sizes[best])
 
 
-def predictor(spark: SparkSession, dictionaries: dict[str, bytes], min_margin: int = 1) -> Callable[[Column], Column]:
+def predictor(spark: SparkSession, dictionaries: dict[str, bytes], min_share: float = MIN_SHARE) -> Callable[[Column], Column]:
     """A function from a text column to a struct of ``lang_pred``, ``score`` and ``rejected``."""
     shared = spark.sparkContext.broadcast(dictionaries)
 
@@ -72,11 +78,11 @@ def predictor(spark: SparkSession, dictionaries: dict[str, bytes], min_margin: i
         classifier = Classifier(shared.value)
         for texts, letters in parts:
             found = [
-                classifier.predict(text.as_buffer().to_pybytes()) if letter else (UNKNOWN, 0)
+                classifier.predict(text.as_buffer().to_pybytes()) if letter else (UNKNOWN, 0, 0.0)
                 for text, letter in zip(texts, letters.to_pylist(), strict=True)
             ]
-            langs, margins = [x[0] for x in found], [x[1] for x in found]
-            columns = [pa.array(langs, pa.string()), pa.array([1 - 2 ** (-m / 2) for m in margins], pa.float64()), pa.array([m < min_margin for m in margins], pa.bool_())]
+            langs, scores, rejected = [x[0] for x in found], [1 - 2 ** (-x[1] / 2) for x in found], [x[1] == 0 or x[2] < min_share for x in found]
+            columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
             yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
     tables.small_batches(spark)
@@ -84,17 +90,17 @@ def predictor(spark: SparkSession, dictionaries: dict[str, bytes], min_margin: i
     return lambda text: predict(F.lower(text), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_share: float = MIN_SHARE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Predict the language of every whole text.
 
     Returns the id column, ``lang_pred``, ``score`` and ``rejected``. The score
-    is 0 at a tie, and every two bytes of margin halve what it lacks to 1. A
-    margin under ``min_margin`` bytes is rejected, which by default is a tie.
+    is 0 at a tie, and every two bytes of margin halve what it lacks to 1. Ties
+    are rejected, and margins under ``min_share`` of the compressed size.
     Texts that are null or have no letter are ``und`` with score 0, and
     rejected. Repeated rows are each predicted; other columns are ignored,
     whatever their names.
     """
-    predict = predictor(docs.sparkSession, dictionaries, min_margin)
+    predict = predictor(docs.sparkSession, dictionaries, min_share)
     found = docs.select(F.col(id_column).cast("long").alias(id_column), predict(F.col(text_column)).alias("found"))
     return found.select(id_column, "found.*")
 
@@ -113,7 +119,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language stays unclear: null texts, those without a letter, and ties.
+    """Drop documents whose language stays unclear: null texts, those without a letter, and narrow margins.
 
     Each row is judged by its own text, whatever its id.
     """

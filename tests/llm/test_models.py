@@ -28,6 +28,18 @@ def test_languages_on_held_out_labels(spark):
     assert language_id.identify(docs, {}).where("rejected").count() == len(ODD)
 
 
+def test_unclear_languages_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    known = docs.where(~language_id.in_held_out_fold("doc_id")).select(F.col("doc_id").alias("id"), "text", "lang")
+    dictionaries, pick = language_id.fit_dictionaries(known), random.Random(5)
+    noise = [(k, "".join(pick.choice("abcdefghijklmnopqrstuvwxyz    ") for _ in range(20_000))) for k in range(40)]
+    assert language_id.identify(spark.createDataFrame(noise, "doc_id long, text string"), dictionaries).where("rejected").count() == 40
+    clear = language_id.identify(docs.where(language_id.in_held_out_fold("doc_id")), dictionaries).join(docs, "doc_id").where("lang = lang_pred")
+    assert clear.agg(F.avg(F.col("rejected").cast("int"))).first()[0] < 0.02
+    without = language_id.identify(docs.where("lang = 'de'"), {k: v for k, v in dictionaries.items() if k != "de"})
+    assert without.agg(F.avg(F.col("rejected").cast("int"))).first()[0] > 0.6
+
+
 def test_language_stage_judges_each_row_by_its_text(spark):
     english, french = "the words of a text that is long enough to learn from", "les mots du texte qui est assez long pour apprendre"
     rows = [(1, english, "en"), (1, "123", "en"), (None, None, "fr"), (None, french, None), (2, french, "fr")]
