@@ -17,6 +17,10 @@ distributed merge sort:
    is not known to be equal.
 4. Entries that share a gram then lie side by side, and their windows are
    compared with one another.
+
+A gram with very many anchors, such as a byline amid different texts, would fill
+one task. Its entries take no part in the merge: each of their windows goes to a
+task by its own hash, so equal windows still meet.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ from shoplens.llm import tables
 from shoplens.llm.words import byte_hashes, span_hashes, text_blocks
 
 RUN_ENTRIES = 200_000
+FREQUENT = 10_000  # anchors of one gram that a single task may compare
 _PACK = 10  # bits for each of the two window offsets beside an anchor's position
 
 
@@ -95,20 +100,24 @@ def _list_anchors(length: int, gram: int, parts: int):
     return run
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors whose gram occurs more than once."""
-    parts = [[np.frombuffer(x.as_py(), t) for x in batch.column(k)] for batch in batches for k, t in ((1, np.uint64), (2, np.int64), (3, np.int64))]
-    if not parts:
-        return
-    h, d, a = (np.concatenate([x for part in parts[k::3] for x in part]) for k in range(3))
-    order = np.argsort(h)
-    same = np.diff(h[order]) == 0
-    again = np.zeros(len(h), bool)
-    again[order[1:][same]] = True
-    again[order[:-1][same]] = True
-    for k in range(0, len(h), 500_000):
-        keep = again[k : k + 500_000]
-        yield pa.RecordBatch.from_arrays([pa.array(d[k : k + 500_000][keep]), pa.array(a[k : k + 500_000][keep])], ["d", "a"])
+def _repeated_anchors(frequent: int):
+    """Anchors whose gram occurs more than once; the lowest bit tells whether more than ``frequent`` times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[np.frombuffer(x.as_py(), t) for x in batch.column(k)] for batch in batches for k, t in ((1, np.uint64), (2, np.int64), (3, np.int64))]
+        if not parts:
+            return
+        h, d, a = (np.concatenate([x for part in parts[k::3] for x in part]) for k in range(3))
+        order = np.argsort(h)
+        count = np.diff(np.append(np.flatnonzero(np.concatenate([[True], np.diff(h[order]) != 0])), len(h)))
+        times = np.zeros(len(h), np.int64)
+        times[order] = np.repeat(count, count)
+        for k in range(0, len(h), 500_000):
+            n = times[k : k + 500_000]
+            marked = a[k : k + 500_000] << 1 | (n > frequent)
+            yield pa.RecordBatch.from_arrays([pa.array(d[k : k + 500_000][n > 1]), pa.array(marked[n > 1])], ["d", "a"])
+
+    return run
 
 
 class Layout:
@@ -234,19 +243,72 @@ def _spans(d: np.ndarray, t: np.ndarray, start: np.ndarray, end: np.ndarray) ->
     return d[new], t[new], start[new], (reach - text * far)[last]
 
 
+def windows(layout: Layout, entries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each distance to the anchor, the entries that have a window there and the windows' hashes."""
+    most, least = layout.offsets(entries)
+    text = layout.strings(entries)
+    sums = byte_hashes(text.ravel())
+    for offset in range(int(least.min()), int(most.max()) + 1):
+        rows = np.flatnonzero((least <= offset) & (offset <= most))
+        start = rows * text.shape[1] + layout.reach - offset
+        yield offset, rows, span_hashes(sums, start, start + layout.length)
+
+
+def repeated_windows(layout: Layout, entries: np.ndarray, d: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of entries in text order, the windows that an earlier entry has too, as entry index and start."""
+    which, back = [], []
+    for offset, rows, h in windows(layout, entries):
+        order = np.argsort(h, kind="stable")
+        same = h[order][1:] == h[order][:-1]
+        first = np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(len(order))))
+        x, y = rows[order], rows[order[first]]
+        later = (d[x] != d[y]) | (a[x] != a[y])
+        which.append(x[later])
+        back.append(a[x[later]] - offset)
+    return np.concatenate(which), np.concatenate(back)
+
+
+def _settle_windows(length: int, h: np.ndarray, d: np.ndarray, t: np.ndarray, start: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Spans of the windows that have an equal one earlier, and the windows that have none."""
+    order = np.lexsort((start, d, h))
+    h, d, t, start = h[order], d[order], t[order], start[order]
+    same = np.concatenate([[False], h[1:] == h[:-1]])
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(h))))
+    later = (d != d[first]) | (start != start[first])
+    return _spans(d[later], t[later], start[later], start[later] + length), (h[~later], d[~later], t[~later], start[~later])
+
+
+def _spread_windows(layout: Layout, parts: int, entries: np.ndarray, d: np.ndarray, t: np.ndarray, a: np.ndarray) -> list[tuple]:
+    """Rows that take each window of some entries to a task by its hash; equal ones are settled here."""
+    offsets, rows, h = zip(*windows(layout, entries), strict=True)
+    start = np.concatenate([a[r] - offset for offset, r in zip(offsets, rows, strict=True)])
+    which = np.concatenate(rows)
+    spans, (h, d, t, start) = _settle_windows(layout.length, np.concatenate(h), d[which], t[which], start)
+    p = (h % np.uint64(parts)).astype(np.int32)
+    out = [(int(p[0]), 1, b"", *(spans[k].tobytes() for k in (3, 0, 1, 2)))] if len(spans[0]) else []
+    order = np.argsort(p, kind="stable")
+    cuts = np.flatnonzero(np.diff(p[order], prepend=-1))
+    for mine in np.split(order, cuts[1:]):
+        out.append((int(p[mine[0]]), 2, b"", *(x[mine].tobytes() for x in (h, d, t, start))))
+    return out
+
+
 def _sorted_runs(layout: Layout, parts: int):
     """Sort the suffixes at a task's repeated anchors into front-coded runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
+        def batch_of(out: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*out, strict=True), [pa.int32()] * 2 + [pa.binary()] * 5, strict=True)], _NAMES)
+
         def rows():
-            entries, d, t, a = map(np.concatenate, zip(*held, strict=True))
+            entries, d, t, a, often = map(np.concatenate, zip(*held, strict=True))
             grams = np.arange(len(entries)) * layout.gram
             p = (span_hashes(byte_hashes(entries[:, : layout.gram].ravel()), grams, grams + layout.gram) % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((a, d))
             order = order[np.argsort(entries[order].view(f"S{layout.width}").ravel(), kind="stable")]
-            entries, d, t, a, p = (x[order] for x in (entries, d, t, a, p))
+            entries, d, t, a, p, often = (x[order] for x in (entries, d, t, a, p, often))
             again = np.zeros(len(d), bool)
             again[1:] = (entries[1:] == entries[:-1]).all(1)
             most, least = layout.offsets(entries)
@@ -255,11 +317,17 @@ def _sorted_runs(layout: Layout, parts: int):
             if later.any():
                 spans = _spans(d[later], t[later], (a - most)[later], (a - least)[later] + layout.length)
                 out.append((int(p[later][0]), 1, b"", spans[3].tobytes(), spans[0].tobytes(), spans[1].tobytes(), spans[2].tobytes()))
-            entries, d, t, a, p = (x[~again] for x in (entries, d, t, a, p))
+            spread = np.flatnonzero(~again & often)
+            for k in range(0, len(spread), FREQUENT):
+                mine = spread[k : k + FREQUENT]
+                yield batch_of(_spread_windows(layout, parts, entries[mine], d[mine], t[mine], a[mine]))
+            merged = ~again & ~often
+            entries, d, t, a, p = (x[merged] for x in (entries, d, t, a, p))
             for k in np.unique(p):
                 mine = p == k
                 out.append((int(k), 0, *front_code(entries[mine]), d[mine].tobytes(), t[mine].tobytes(), a[mine].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*out, strict=True), [pa.int32()] * 2 + [pa.binary()] * 5, strict=True)], _NAMES)
+            if out:
+                yield batch_of(out)
 
         for batch in batches:
             ids, marks, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
@@ -268,17 +336,18 @@ def _sorted_runs(layout: Layout, parts: int):
                     if not lists[row + k].is_valid:
                         continue
                     packed = np.unique(lists[row + k].values.to_numpy())
+                    often, packed = (packed & 1).astype(bool), packed >> 1
                     a, most, least = packed >> 2 * _PACK, (packed >> _PACK) & ((1 << _PACK) - 1), packed & ((1 << _PACK) - 1)
                     text = data[offsets[k] : offsets[k + 1]]
                     inside = (a >= most) & (a - least + layout.length <= len(text))  # else of another row with this id
-                    a, most, least = a[inside], most[inside], least[inside]
-                    held.append((layout.entries(text, a, most, least), np.full(len(a), ids[row + k]), np.full(len(a), marks[row + k]), a))
+                    a, most, least, often = a[inside], most[inside], least[inside], often[inside]
+                    held.append((layout.entries(text, a, most, least), np.full(len(a), ids[row + k]), np.full(len(a), marks[row + k]), a, often))
                     size += len(a)
                     if size > RUN_ENTRIES:
-                        yield rows()
+                        yield from rows()
                         held, size = [], 0
         if size:
-            yield rows()
+            yield from rows()
 
     return run
 
@@ -289,35 +358,17 @@ def _same_place(again: np.ndarray, d: np.ndarray, a: np.ndarray) -> np.ndarray:
     return (d == d[first]) & (a == a[first])
 
 
-def repeated_windows(layout: Layout, entries: np.ndarray, d: np.ndarray, a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of entries in text order, the windows that an earlier entry has too, as entry index and start."""
-    most, least = layout.offsets(entries)
-    text = layout.strings(entries)
-    sums = byte_hashes(text.ravel())
-    which, back = [], []
-    for offset in range(int(least.min()), int(most.max()) + 1):
-        rows = np.flatnonzero((least <= offset) & (offset <= most))
-        start = rows * text.shape[1] + layout.reach - offset
-        h = span_hashes(sums, start, start + layout.length)
-        order = np.argsort(h, kind="stable")
-        same = h[order][1:] == h[order][:-1]
-        first = np.maximum.accumulate(np.where(np.concatenate([[False], same]), 0, np.arange(len(order))))
-        x, y = rows[order], rows[order[first]]
-        later = (d[x] != d[y]) | (a[x] != a[y])
-        which.append(x[later])
-        back.append(a[x[later]] - offset)
-    return np.concatenate(which), np.concatenate(back)
-
-
 def _merge(layout: Layout):
     """Merge the runs of a task and report the spans that occurred before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, places, spans = [], [], []
+        runs, places, spans, single = [], [], [], []
         for batch in batches:
             for _, kind, common, rest, *where in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 where = [np.frombuffer(x, np.int64) for x in where]
-                if kind:
+                if kind == 2:
+                    single.append((np.frombuffer(rest, np.uint64), *where))
+                elif kind:
                     spans.append((*where, np.frombuffer(rest, np.int64)))
                 else:
                     runs.append(Run(common, rest, layout.width))
@@ -348,6 +399,8 @@ def _merge(layout: Layout):
             held.pop()
         if held:
             settle(held)
+        if single:
+            spans.append(_settle_windows(layout.length, *map(np.concatenate, zip(*single, strict=True)))[0])
         if spans:
             d, t, start, end = _spans(*map(np.concatenate, zip(*spans, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (d, t, start, end)], ["d", "t", "start", "end"])
@@ -355,16 +408,18 @@ def _merge(layout: Layout):
     return run
 
 
-def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 100, frequent: int = FREQUENT) -> DataFrame:
     """Attach to ``docs (d, t, text, ...)`` the spans to remove, as an array of ``(t, start, end)``.
 
     ``d`` orders the documents and ``t`` tells apart rows that share a ``d``.
+    Grams with more than ``frequent`` anchors are spread over the tasks, which
+    does not change the result.
     """
     spark, gram = docs.sparkSession, max(1, length // 3)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = Layout(length, gram)
     listed = docs.select("d", "text").mapInArrow(_list_anchors(length, gram, parts), "p int, h binary, d binary, a binary")
-    again = listed.repartitionById(parts, F.col("p")).mapInArrow(_repeated_anchors, "d long, a long")
+    again = listed.repartitionById(parts, F.col("p")).mapInArrow(_repeated_anchors(frequent), "d long, a long")
     again = again.groupBy("d").agg(F.collect_list("a").alias("anchors"))
     # Both joins ask for the same columns, so that they read one exchange of the texts.
     runs = docs.join(again, "d", "left").select("d", "t", "text", "anchors", *docs.columns[3:]).mapInArrow(_sorted_runs(layout, parts), _RUN)
@@ -395,7 +450,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(count, pa.int64())], [*batch.schema.names[3:], "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", others: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", others: tuple[str, ...] = (), frequent: int = FREQUENT) -> DataFrame:
     """Cut out every passage of at least ``length`` UTF-8 bytes that occurred earlier.
 
     Returns the id column, the columns named in ``others``, ``kept`` (the
@@ -409,7 +464,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     lowest = F.lit(-(1 << 63))
     passed = [F.col(name).alias(f"other_{k}") for k, name in enumerate(others)]
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), lowest).alias("d"), F.xxhash64(text_column).alias("t"), F.col(text_column).alias("text"), *passed)
-    cut = repeated_passages(docs, length).select("t", "text", "spans", "d", *docs.columns[3:])
+    cut = repeated_passages(docs, length, frequent).select("t", "text", "spans", "d", *docs.columns[3:])
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema[3:])
     cut = cut.mapInArrow(_cut, f"{kinds}, kept binary, n_removed long, n_spans long")
     named = [F.col(f"other_{k}").alias(name) for k, name in enumerate(others)]

@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from shoplens.llm import suffix_dedup
 from shoplens.llm.jaccard_join import similar_text_groups
 from shoplens.llm.paragraph_sketch import edited_fingerprints
 from shoplens.llm.suffix_dedup import remove_repeats
@@ -46,7 +49,8 @@ def test_similar_groups_match_all_pairs(spark):
     assert len(set(root.values())) < len(sets) - 10
 
 
-def test_repeats_match_every_window(spark):
+@pytest.mark.parametrize("frequent", [suffix_dedup.FREQUENT, 4, 1])
+def test_repeats_match_every_window(spark, frequent):
     rows = made_up(2) + [(None, "b" * 150, 0, "", "")]
     seen, want = set(), {}
     for key, text, *_ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
@@ -57,11 +61,28 @@ def test_repeats_match_every_window(spark):
                 gone[i : i + 100] = b"\1" * 100
             seen.add(data[i : i + 100])
         want[key] = (bytes(x for x, y in zip(data, gone) if not y), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]))
-    got = remove_repeats(spark.createDataFrame(rows, KINDS).repartition(5)).collect()
+    got = remove_repeats(spark.createDataFrame(rows, KINDS).repartition(5), frequent=frequent).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == want
     assert sum(w[1] for w in want.values()) > 1000
 
 
+def test_a_common_phrase_is_spread_over_tasks():
+    pick, phrase = random.Random(6), "written by the same hand as all the other texts of this paper"
+    other = lambda: "".join(pick.choice("abcdefgh ") for _ in range(150))
+    texts, ids = pa.array([other() + phrase + other() for _ in range(300)]), pa.array(range(300))
+    listed = suffix_dedup._list_anchors(100, 33, 1)(iter([pa.RecordBatch.from_arrays([ids, texts], ["d", "text"])]))
+    found = {}
+    for batch in suffix_dedup._repeated_anchors(100)(listed):
+        for d, a in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found.setdefault(d, []).append(a)
+    docs = pa.RecordBatch.from_arrays([ids, ids, texts, pa.array([found.get(k) for k in range(300)], pa.list_(pa.int64()))], ["d", "t", "text", "anchors"])
+    load = np.zeros(8, int)
+    for batch in suffix_dedup._sorted_runs(suffix_dedup.Layout(100, 33), 8)(iter([docs])):
+        for row in batch.to_pylist():
+            load[row["p"]] += len(row["d"])
+    assert load.min() > 0 and load.max() < 1.5 * load.mean()
+
+
 def test_fingerprints_tell_shared_paragraphs(spark):
     rows = made_up(3, 20)
     got = {r.doc_id: r for r in edited_fingerprints(spark.createDataFrame(rows, KINDS)).collect()}
