@@ -16,6 +16,7 @@ from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def encode_texts(docs: DataFrame, model: str, with_ids: bool = True, id_column:
             for text in batch.column(1).to_pylist():
                 ids = codec.encode(text or "")
                 restored = codec.decode(ids) == (text or "").replace(SPACE, " ")
-                rows.append((len(ids), zlib.crc32(ids.tobytes()), restored, ids.tolist() if with_ids else None))
+                rows.append((len(ids), zlib.crc32(ids.tobytes()), restored, np.array(ids, np.int32) if with_ids else None))
             kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int32()))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["id", "n_pieces", "ids_crc32", "restored", "ids"])
@@ -123,6 +124,6 @@ def encode_texts(docs: DataFrame, model: str, with_ids: bool = True, id_column:
 
 
 def encoded_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """Encode all ``documents``; one row each with the size and a digest of its ids."""
+    """Encode all ``documents``; one row each with its ids, their number and a digest."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(tables.read(spark, root, "documents"), model, with_ids=False).drop("ids")
+    return encode_texts(tables.read(spark, root, "documents"), model)

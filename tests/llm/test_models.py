@@ -108,6 +108,12 @@ def test_pieces_score_best_and_decode(spark):
     assert pieces.encode_texts(spark.createDataFrame(ODD, "doc_id long, text string"), tokenizer("piece_bpe_32k.model")).where("restored").count() == len(ODD)
 
 
+def test_encoded_documents_decode_to_their_texts(spark):
+    root, codec = data_dir("sf0.001"), pieces.PieceCodec(tokenizer("piece_bpe_32k.model"))
+    rows = pieces.encoded_documents(spark, root, tokenizer("piece_bpe_32k.model")).join(spark.read.parquet(f"{root}/documents.parquet"), "doc_id").limit(50).collect()
+    assert rows and all(len(r.ids) == r.n_pieces and codec.decode(array("I", r.ids)) == (r.text or "") for r in rows)
+
+
 def test_neighbours_against_brute_force(spark):
     pick = np.random.default_rng(4)
     rows = [(k, pick.normal(size=16).tolist()) for k in range(600)]
