@@ -3,8 +3,9 @@
 An Aho-Corasick automaton finds every piece that ends at each character. One
 pass over the text relaxes the best score at that character from each of them
 (Viterbi), so the segmentation has the highest total score. Characters that no
-piece covers become byte pieces. Models trained by merging pairs can cut a word
-differently in their own library; both ways decode to the same text.
+piece covers become byte pieces. Models trained by merging pairs cut many words
+differently in their own library, so these ids do not suit a language model that
+was trained with it; both ways decode to the same text.
 """
 
 from __future__ import annotations
