@@ -210,7 +210,7 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, marks: DataFrame, size: int) ->
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
     bits[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
-    return docs.select(key.alias("k"), "text").mapInArrow(_sets(size, shared_bits), "s long, grams binary").dropDuplicates(["s"])
+    return docs.select(key.alias("k"), "text").mapInArrow(tables.tidy(_sets(size, shared_bits)), "s long, grams binary").dropDuplicates(["s"])
 
 
 def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -226,12 +226,12 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     spark = docs.sparkSession
     tables.small_batches(spark)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = tables.store(docs.mapInArrow(_describe(size), "id long, s long, n int, slice int, counts binary"), "described")
+    described = tables.store(docs.mapInArrow(tables.tidy(_describe(size)), "id long, s long, n int, slice int, counts binary"), "described")
     members = described.where("slice is null").select("id", "s", "n", "counts")
     rank = spark.sparkContext.broadcast(_common_rank(described))
 
-    grams = docs.select("text").mapInArrow(_prefixes(size, percent, rank), "h long, s long, n int, p int")
-    shared = grams.repartition("h").sortWithinPartitions("h", "s").mapInArrow(_shared_only, "h long, s long, n int, p int")
+    grams = docs.select("text").mapInArrow(tables.tidy(_prefixes(size, percent, rank)), "h long, s long, n int, p int")
+    shared = grams.repartition("h").sortWithinPartitions("h", "s").mapInArrow(tables.tidy(_shared_only), "h long, s long, n int, p int")
     shared = tables.store(shared, "shared")
 
     marks = members.where("n > 0").groupBy("s").agg(F.min("id").alias("id"), F.first("counts").alias("marks"))

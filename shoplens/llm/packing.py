@@ -10,6 +10,7 @@ weighted dot product of demand and remainder.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,7 +26,6 @@ from shoplens.llm import tables
 END_ID = 1
 BLOCK_PIECES = 8192
 _MEMO: dict[str, dict[str, bytes]] = {}
-_MEMO_WORDS = 600_000
 
 
 class WordEncoder:
@@ -33,23 +33,23 @@ class WordEncoder:
 
     For tokenizers whose tokens never span white space. New words are encoded
     together; an alphabetic word ends with its first end-of-word token. The
-    words known so far stay in memory for a worker's next tasks, up to a limit
-    that only bounds memory.
+    words known so far stay in memory for a worker's next tasks, up to ``most``,
+    which only bounds memory.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = 100_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = {i for word, i in self.tokenizer.get_vocab().items() if word.endswith("</w>")}
-        self.memo = _MEMO.setdefault(path, {})
+        self.memo, self.most = _MEMO.setdefault(path, {}), most
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         chunks = text.replace("\n", " ").split(" ")
         if new := set(chunks).difference(self.memo):
-            if len(self.memo) > _MEMO_WORDS:
+            if len(self.memo) > self.most:
                 self.memo.clear()
                 new = set(chunks)
             self._learn(new)
@@ -58,7 +58,7 @@ class WordEncoder:
     def _learn(self, chunks: set[str]) -> None:
         split = {c: _stem_and_mark(c) for c in chunks}
         parts = {part for pair in split.values() for part in pair}.difference(self.memo)
-        words = [x for x in parts if x.isalpha()]
+        words = [x for x in parts if _all_letters(x)]
         if words and not self._learn_together(words):
             words = []
         for part in parts.difference(words):
@@ -79,18 +79,29 @@ class WordEncoder:
         return True
 
 
+def _all_letters(word: str) -> bool:
+    """Whether a word is letters only, also once composed and lower-cased.
+
+    The tokenizer does both first, which can turn one letter into a letter and a sign.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def _stem_and_mark(chunk: str) -> tuple[str, str]:
-    """Part a word from a final full stop or comma, which is a token of its own."""
+    """Part a word from a final full stop or comma, which is a token of its own.
+
+    After a sign that joins a letter, the mark would share its token.
+    """
     mark = chunk[-1:] if chunk[-1:] in (".", ",") else ""
     stem = chunk[: len(chunk) - len(mark)]
-    if not stem.isalpha():
+    if not _all_letters(stem):
         return chunk, ""
     return (stem.lower() if stem.isascii() else stem), mark
 
 
-def _pieces(path: str, capacity: int, with_ids: bool):
+def _pieces(path: str, capacity: int, with_ids: bool, known_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = WordEncoder(path, known_words)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -105,7 +116,7 @@ def _pieces(path: str, capacity: int, with_ids: bool):
     return run
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, with_ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, with_ids: bool = True, known_words: int = 100_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Tokenize whole texts, end each with id 1, and cut only those above ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if
@@ -113,7 +124,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, with
     """
     tables.small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("long"), text_column)
-    return docs.mapInArrow(_pieces(tokenizer, capacity, with_ids), "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    return docs.mapInArrow(tables.tidy(_pieces(tokenizer, capacity, with_ids, known_words)), "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, tokens: int, documents: int, attention: int, rule: str = "norm", weights: tuple[float, float, float] = (1.0, 1.0, 1.0)) -> tuple[np.ndarray, np.ndarray]:
@@ -177,16 +188,18 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
     return placed.join(stored.select("row", "ids"), "row").drop("row") if with_ids else placed
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, root: str, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, root: str, tokenizer: str | None = None, with_ids: bool = True, known_words: int = 100_000) -> DataFrame:
     """Pack documents into sequences of 4096 tokens, one row for each piece.
 
-    The ``ids`` of a piece belong at its ``offset`` in the sequence.
+    The ``ids`` of a piece belong at its ``offset`` in the sequence. Each worker
+    remembers the ids of up to about ``known_words`` words: more save time, but
+    take memory from whatever runs beside or after this.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenized_pieces(docs, tokenizer, with_ids=with_ids)
+    pieces = tokenized_pieces(docs, tokenizer, with_ids=with_ids, known_words=known_words)
     return pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of the whole ``documents`` table goes, with a digest of its ids."""
-    return pack_documents(spark, tables.read(spark, root, "documents"), root, with_ids=False)
+    return pack_documents(spark, tables.read(spark, root, "documents"), root, with_ids=False, known_words=600_000)

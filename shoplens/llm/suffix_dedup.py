@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import tables
 from shoplens.llm.words import byte_hashes, span_hashes, text_blocks
 
-RUN_ENTRIES = 200_000
+RUN_ENTRIES = 100_000
 FREQUENT = 10_000  # anchors of one gram that a single task may compare
 _PACK = 10  # bits for each of the two window offsets beside an anchor's position
 
@@ -91,7 +91,7 @@ def _list_anchors(length: int, gram: int, parts: int):
                 h, text, at, most, least = anchors(data, offsets, length, gram)
                 found.append((h, ids[row + text], ((at - offsets[text]) << 2 * _PACK) | (most << _PACK) | least))
                 size += len(h)
-                if size > 1_000_000:
+                if size > 400_000:
                     yield rows()
                     found, size = [], 0
         if size:
@@ -418,12 +418,12 @@ def repeated_passages(docs: DataFrame, length: int = 100, frequent: int = FREQUE
     spark, gram = docs.sparkSession, max(1, length // 3)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = Layout(length, gram)
-    listed = docs.select("d", "text").mapInArrow(_list_anchors(length, gram, parts), "p int, h binary, d binary, a binary")
-    again = listed.repartitionById(parts, F.col("p")).mapInArrow(_repeated_anchors(frequent), "d long, a long")
+    listed = docs.select("d", "text").mapInArrow(tables.tidy(_list_anchors(length, gram, parts)), "p int, h binary, d binary, a binary")
+    again = listed.repartitionById(parts, F.col("p")).mapInArrow(tables.tidy(_repeated_anchors(frequent)), "d long, a long")
     again = again.groupBy("d").agg(F.collect_list("a").alias("anchors"))
     # Both joins ask for the same columns, so that they read one exchange of the texts.
-    runs = docs.join(again, "d", "left").select("d", "t", "text", "anchors", *docs.columns[3:]).mapInArrow(_sorted_runs(layout, parts), _RUN)
-    spans = runs.repartitionById(parts, F.col("p")).mapInArrow(_merge(layout), "d long, t long, start long, end long")
+    runs = docs.join(again, "d", "left").select("d", "t", "text", "anchors", *docs.columns[3:]).mapInArrow(tables.tidy(_sorted_runs(layout, parts)), _RUN)
+    spans = runs.repartitionById(parts, F.col("p")).mapInArrow(tables.tidy(_merge(layout)), "d long, t long, start long, end long")
     spans = spans.groupBy("d").agg(F.collect_list(F.struct("t", "start", "end")).alias("spans"))
     return docs.join(spans, "d", "left")
 
@@ -466,7 +466,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     docs = docs.select(F.coalesce(F.col(id_column).cast("long"), lowest).alias("d"), F.xxhash64(text_column).alias("t"), F.col(text_column).alias("text"), *passed)
     cut = repeated_passages(docs, length, frequent).select("t", "text", "spans", "d", *docs.columns[3:])
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema[3:])
-    cut = cut.mapInArrow(_cut, f"{kinds}, kept binary, n_removed long, n_spans long")
+    cut = cut.mapInArrow(tables.tidy(_cut), f"{kinds}, kept binary, n_removed long, n_spans long")
     named = [F.col(f"other_{k}").alias(name) for k, name in enumerate(others)]
     return cut.select(F.nullif("d", lowest).alias(id_column), *named, "kept", "n_removed", "n_spans")
 

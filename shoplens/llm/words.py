@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 500_000
+BLOCK_BYTES = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[[0x20, *range(0x09, 0x0E)]] = True
