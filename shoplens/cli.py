@@ -18,9 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import analysis, detail, loads, marts, reports
+from shoplens.plans import analysis, customers, dashboard, detail, loads, marts, reports
 
-JOB_MODULES = (marts, detail, reports, analysis, loads)
+JOB_MODULES = (marts, detail, reports, analysis, customers, dashboard, loads)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -40,7 +40,7 @@ def exact_quantiles(df: DataFrame, x: str, probs: Sequence[float], accuracy: int
     return exact_quantiles_by_column(df, [x], probs, accuracy).select(F.col(x).alias("quantiles"))
 
 
-def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = BRACKET_ACCURACY, eager: bool = False) -> DataFrame:
     """One row with, per column of ``cols``, the array of its exact quantiles at ``probs``.
 
     All columns share three passes over ``df``: one sketch aggregate that
@@ -59,7 +59,12 @@ def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequenc
 
     eps = 3.0 / accuracy
     edges = [max(0.0, q - eps) for q in probs] + [min(1.0, q + eps) for q in probs]
-    sketch = vals.agg(F.array(*[F.percentile_approx(f"v{j}", edges, accuracy) for j in range(k)])).scalar()
+    edge_values = vals.agg(F.array(*[F.percentile_approx(f"v{j}", edges, accuracy) for j in range(k)]))
+    if eager:
+        known = edge_values.first()[0]
+        sketch = [[F.lit(x).cast("double") for x in (values or [None] * len(edges))] for values in known]
+    else:
+        sketch = edge_values.scalar()
 
     def lo(j: int, i: int) -> Column:
         return sketch[j][i]
@@ -69,11 +74,13 @@ def exact_quantiles_by_column(df: DataFrame, cols: Sequence[str], probs: Sequenc
 
     # Rows below each band, per column and quantile, then the known rows per column.
     counted = vals.agg(
-        F.array(*[F.count_if(F.col(f"v{j}") < lo(j, i)) for j in range(k) for i in range(m)]),
-        F.array(*[F.count(f"v{j}") for j in range(k)]),
+        F.array(*[F.count_if(F.col(f"v{j}") < lo(j, i)) for j in range(k) for i in range(m)]).alias("below"),
+        F.array(*[F.count(f"v{j}") for j in range(k)]).alias("totals"),
     )
-    below = counted.select(counted.columns[0]).scalar()
-    totals = counted.select(counted.columns[1]).scalar()
+    if eager:
+        below, totals = (F.array(*[F.lit(n).cast("long") for n in numbers]) for numbers in counted.first())
+    else:
+        below, totals = counted.select("below").scalar(), counted.select("totals").scalar()
 
     # Subqueries cannot appear inside lambdas, so the band edges become
     # columns first; each row then lands in every band that contains it.

@@ -54,15 +54,11 @@ def reconcile_row_counts(raw: DataFrame, ev: DataFrame, tol: float = 0.001) -> D
     ).withColumn("passed", F.col("observed") < F.lit(tol))
 
 
-def detail_checks(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> DataFrame:
-    """Counts of offending detail rows per check; a check passes at 0.
-
-    Checks: NULL user, time or type; unknown event type; negative price not
-    flagged; time text present but unparsed; day outside ``start..end``.
-    """
+def row_problems(start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> dict[str, Column]:
+    """What can be wrong with a detail row, as a condition per problem."""
     et = F.col("event_type")
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    conds: dict[str, Column] = {
+    return {
         "null_user_id": F.col("user_id").isNull(),
         "null_event_time": F.col("event_time").isNull(),
         "null_event_type": et.isNull(),
@@ -71,6 +67,25 @@ def detail_checks(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str
         "unparsed_event_time": F.col("event_time").isNotNull() & F.col("event_timestamp").isNull(),
         "dt_out_of_range": F.col("dt").isNotNull() & ~F.col("dt").between(lo, hi),
     }
+
+
+def with_reject_reasons(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> DataFrame:
+    """Add ``reasons``: the problems that keep a row from being loaded, joined by commas, else NULL.
+
+    A price that was not flagged is a fault of the cleaning job, not of the row.
+    """
+    problems = {name: c for name, c in row_problems(start, end).items() if name != "unflagged_negative_price"}
+    found = F.concat_ws(",", *[F.when(c, F.lit(name)) for name, c in problems.items()])
+    return ev.withColumn("reasons", F.nullif(found, F.lit("")))
+
+
+def detail_checks(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> DataFrame:
+    """Counts of offending detail rows per check; a check passes at 0.
+
+    Checks: NULL user, time or type; unknown event type; negative price not
+    flagged; time text present but unparsed; day outside ``start..end``.
+    """
+    conds = row_problems(start, end)
     one = ev.agg(*[F.count_if(c).alias(n) for n, c in conds.items()])
     return _check_rows(one, list(conds))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import money_sum, ratio
 from shoplens.functions.quantiles import count_cuts_at_or_below, exact_quantiles_by_column
+from shoplens.session import cut_lineage
 
 RFM_COLUMNS = ["user_id", "recency", "frequency", "monetary"]
 SCORE_PROBS = (0.2, 0.4, 0.6, 0.8)
@@ -80,21 +81,24 @@ def rfm_scores(rfm: DataFrame, buckets: int = 5) -> DataFrame:
     )
 
 
-def rfm_segments(scores: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """Label each buyer; the first matching rule wins.
-
-    Core: r > 3, f > 3, m > 3. At-risk: r <= 3, f > 3, m > 3. New: r > 3,
-    m <= 2. Otherwise general.
-    """
+def segment_label(r: Column, f: Column, m: Column, labels: Mapping[str, str] | None = None) -> Column:
+    """The segment that three scores give (see :func:`rfm_segments`)."""
     lab = dict(DEFAULT_LABELS, **(labels or {}))
-    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    seg = (
+    return (
         F.when((r > 3) & (f > 3) & (m > 3), lab["core"])
         .when((r <= 3) & (f > 3) & (m > 3), lab["at_risk"])
         .when((r > 3) & (m <= 2), lab["new"])
         .otherwise(lab["general"])
     )
-    return scores.withColumn("rfm_segment", seg)
+
+
+def rfm_segments(scores: DataFrame, labels: Mapping[str, str] | None = None) -> DataFrame:
+    """Label each buyer; the first matching rule wins.
+
+    Core: r > 3, f > 3, m > 3. At-risk: r <= 3, f > 3, m > 3. New: r > 3,
+    m <= 2. Otherwise general.
+    """
+    return scores.withColumn("rfm_segment", segment_label(F.col("r_score"), F.col("f_score"), F.col("m_score"), labels))
 
 
 def rfm_mart(ev: DataFrame) -> DataFrame:
@@ -165,3 +169,58 @@ def segment_shares(df: DataFrame, label: str = "rfm_segment") -> DataFrame:
         label, "users", ratio(F.col("users"), total).alias("share"),
         "avg_recency", "avg_frequency", "avg_monetary",
     )
+
+
+def segments_at(ev: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """Each buyer's RFM segment on each of the dates ``snapshots``, as the log stood then.
+
+    One row per buyer: ``user_id`` and ``segments``, an array with one entry per
+    snapshot, NULL before the first purchase. As-of date, cut points and scores
+    are taken anew for each date. All dates share one aggregate per buyer and the
+    three passes that find all their exact cut points.
+    """
+    dated = ev.where(F.col("dt").isNotNull())
+    buys = dated.where(F.col("event_type") == "purchase")
+    until = [F.col("dt") <= F.lit(str(day)).cast("date") for day in snapshots]
+    latest = dated.agg(F.array(*[F.max(F.when(u, F.col("dt"))) for u in until])).scalar()
+    columns = []
+    for k, u in enumerate(until):
+        columns += [
+            F.max(F.when(u, F.col("dt"))).alias(f"last_{k}"),
+            F.count(F.when(u, F.col("user_session"))).alias(f"count_{k}"),
+            money_sum(F.when(u, F.col("price"))).alias(f"monetary_{k}"),
+        ]
+    wide = buys.groupBy("user_id").agg(*columns)
+    names = [f"{metric}_{k}" for k in range(len(snapshots)) for metric in ("recency", "frequency", "monetary")]
+    wide = cut_lineage(wide.select(
+        "user_id",
+        *[F.datediff(latest[k], f"last_{k}").alias(f"recency_{k}") for k in range(len(snapshots))],
+        *[F.when(F.col(f"last_{k}").isNotNull(), F.col(f"count_{k}")).alias(f"frequency_{k}") for k in range(len(snapshots))],
+        *[f"monetary_{k}" for k in range(len(snapshots))],
+    ))
+    # A few numbers per date; as literals they keep the scoring plan small.
+    found = exact_quantiles_by_column(wide, names, SCORE_PROBS, eager=True).first()
+    segments = []
+    for k in range(len(snapshots)):
+        cuts = {name: F.array(*[F.lit(x).cast("double") for x in found[name]]) for name in names[3 * k : 3 * k + 3]}
+        r, f, m = (count_cuts_at_or_below(name, points, len(SCORE_PROBS)) for name, points in cuts.items())
+        label = segment_label(F.lit(5) - r, f + 1, m + 1)
+        segments.append(F.when(F.col(f"recency_{k}").isNotNull(), label))
+    return wide.select("user_id", F.array(*segments).alias("segments"))
+
+
+def segment_migration(ev: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """How buyers move between RFM segments from each snapshot to the next.
+
+    ``snapshot, from_segment, to_segment, buyers, share``: ``from_segment`` is
+    NULL for those who had not bought by the snapshot before; ``share`` is the
+    part of the buyers with the same snapshot and ``from_segment``.
+    """
+    moves = [
+        F.struct(F.lit(str(day)).cast("date").alias("snapshot"), F.col("segments")[k].alias("from_segment"), F.col("segments")[k + 1].alias("to_segment"))
+        for k, day in enumerate(snapshots[1:])
+    ]
+    steps = segments_at(ev, snapshots).select(F.explode(F.array(*moves)).alias("m")).select("m.*").where("to_segment IS NOT NULL")
+    counts = steps.groupBy("snapshot", "from_segment", "to_segment").agg(F.count("*").alias("buyers"))
+    all_from = F.sum("buyers").over(Window.partitionBy("snapshot", "from_segment"))
+    return counts.withColumn("share", ratio("buyers", all_from))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.clean import clean_events, parse_and_flag
 from shoplens.operators.rfm import rfm_metrics, score_and_segment
-from shoplens.session import cut_lineage, fresh_dir, use_utc
-from shoplens.sources.files import parquet_sink, partitioned_sink, read_table
+from shoplens.session import cut_lineage, table_root, use_utc
+from shoplens.sources.files import read_table
 from shoplens.sources.schema import RAW_COLUMNS
+from shoplens.sources.versions import publish, read_current
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -50,15 +51,19 @@ def rfm_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to a fresh folder in the shared area and return it as read back."""
+    """Replace the output table ``name`` and return it as read back.
+
+    The table is kept in versions below the fixed :func:`table_root`, so readers of
+    the one before are not disturbed; ``current_table`` finds the newest.
+    """
     spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    if partition_by:
-        partitioned_sink(df, path, partition_by)
-    else:
-        parquet_sink(df, path)
-    back = spark.read.parquet(path)
-    return back.select(*df.columns)
+    folder = publish({name: df}, f"{table_root(spark)}/{name}", {name: partition_by})
+    return spark.read.parquet(f"{folder}/{name}").select(*df.columns)
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The output table ``name`` as the last complete run wrote it."""
+    return read_current(spark, f"{table_root(spark)}/{name}", name)
 
 
 # SQL (DuckDB dialect) reading event time text as a UTC instant in its two

@@ -44,6 +44,16 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def table_root(spark: SparkSession) -> str:
+    """The fixed folder, the same in every session, below which jobs keep their output tables.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names; where that is not
+    set (on a local master), it lasts as long as the session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(configured or shared_root(spark)).rstrip('/')}/tables"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`shared_root` for one run of a job."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -8,7 +8,7 @@ from tests.helpers import data_dir
 
 def test_lists_the_main_jobs():
     names = set(jobs())
-    assert {"build_detail_table", "funnel_mart", "retention_mart", "rfm_mart_job", "cluster_mart", "acceptance_checks"} <= names
+    assert {"build_detail_table", "funnel_mart", "retention_mart", "rfm_mart_job", "cluster_mart", "acceptance_checks", "overview_mart", "also_bought"} <= names
 
 
 def test_runs_a_job_into_parquet(spark):
