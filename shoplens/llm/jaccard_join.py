@@ -22,10 +22,9 @@ different sets share an id is below n * n / 2**65.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,11 +73,13 @@ def _describe(size: int):
     return run
 
 
-def _add_slices(part: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(SKETCH_CELLS // SKETCH_SLICES, np.int32)
+def _add_slices(part: pa.Table) -> pa.Table:
+    """Sum the counts of a slice; cells that 32 bits cannot hold stay at the largest number."""
+    total = np.zeros(SKETCH_CELLS // SKETCH_SLICES, np.int64)
     for counts in part["counts"]:
-        total += np.frombuffer(counts, np.int32)
-    return pd.DataFrame({"slice": [part["slice"].iloc[0]], "salt": [0], "counts": [total.tobytes()]})
+        total += np.frombuffer(counts.as_buffer(), np.int32)
+    total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
+    return pa.table([part["slice"][:1], pa.array([0], pa.int32()), pa.array([total.tobytes()])], ["slice", "salt", "counts"])
 
 
 def _common_rank(described: DataFrame) -> np.ndarray:
@@ -87,7 +88,7 @@ def _common_rank(described: DataFrame) -> np.ndarray:
     salts = int((parts.count() / SKETCH_SLICES) ** 0.5) + 1  # two even steps of sums, whatever the number of tasks
     parts = parts.select("slice", (F.rand(7) * salts).cast("int").alias("salt"), "counts")
     kind = "slice int, salt int, counts binary"
-    parts = parts.groupBy("slice", "salt").applyInPandas(_add_slices, kind).groupBy("slice").applyInPandas(_add_slices, kind)
+    parts = parts.groupBy("slice", "salt").applyInArrow(_add_slices, kind).groupBy("slice").applyInArrow(_add_slices, kind)
     counts = [np.frombuffer(r.counts, np.int32) for r in sorted(parts.collect())]
     return np.ceil(np.log2(np.concatenate(counts) + 1.0) * 4).astype(np.uint8)
 
@@ -165,29 +166,28 @@ def most_common(x: np.ndarray, y: np.ndarray) -> int:
     return int(np.minimum(x.reshape(len(y), -1).sum(1), y).sum())
 
 
-def _may_share_enough(percent: int):
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            keep = []
-            for x, y in zip(part["marks_a"], part["marks_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                keep.append((100 + percent) * most_common(x, y) >= percent * int(x.sum() + y.sum()))
-            yield part.loc[keep, ["a", "b"]]
+def _pairs_where(test: Callable[[np.ndarray, np.ndarray], bool], column: str, kind: type):
+    """The pairs ``a``, ``b`` whose numbers in ``column`` of either side pass ``test``."""
 
-    return run
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column(f"{column}_a"), batch.column(f"{column}_b"), strict=True)
+            keep = [bool(test(np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind))) for x, y in both]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return tables.tidy(run)
+
+
+def _may_share_enough(percent: int):
+    return _pairs_where(lambda x, y: (100 + percent) * most_common(x, y) >= percent * int(x.sum() + y.sum()), "marks", np.uint32)
 
 
 def _linked(percent: int):
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            keep = []
-            for x, y in zip(part["grams_a"], part["grams_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield part.loc[keep, ["a", "b"]]
+    def test(x: np.ndarray, y: np.ndarray) -> bool:
+        common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+        return 100 * common >= percent * (len(x) + len(y) - common)
 
-    return run
+    return _pairs_where(test, "grams", np.uint64)
 
 
 def _may_link(percent: int):
@@ -206,9 +206,9 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, marks: DataFrame, size: int) ->
     wanted = pairs.select(F.col("a").alias("s")).union(pairs.select("b")).distinct()
     key = F.xxhash64("id")
     cells = marks.select("s", "id").join(wanted, "s", "left_semi").select(key.bitwiseAND(F.lit(FILTER_BITS - 1)).alias("cell"))
-    words = cells.groupBy(F.shiftright("cell", 6).alias("w")).agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))").alias("bits")).toPandas()
+    words = cells.groupBy(F.shiftright("cell", 6).alias("w")).agg(F.expr("bit_or(shiftleft(1L, int(cell & 63)))").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[words["w"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
     return docs.select(key.alias("k"), "text").mapInArrow(tables.tidy(_sets(size, shared_bits)), "s long, grams binary").dropDuplicates(["s"])
 
@@ -241,11 +241,11 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         pairs = pairs.join(marks.select(F.col("s").alias("a"), F.col("marks").alias("marks_a")), "a")
         pairs = pairs.join(marks.select(F.col("s").alias("b"), F.col("marks").alias("marks_b")), "b")
-        pairs = tables.store(pairs.mapInPandas(_may_share_enough(percent), "a long, b long"), "pairs")
+        pairs = tables.store(pairs.mapInArrow(_may_share_enough(percent), "a long, b long"), "pairs")
         sets = tables.store(_sets_of(docs, pairs, marks, size), "sets")
         pairs = pairs.join(sets.select(F.col("s").alias("a"), F.col("grams").alias("grams_a")), "a")
         pairs = pairs.join(sets.select(F.col("s").alias("b"), F.col("grams").alias("grams_b")), "b")
-        return pairs.mapInPandas(_linked(percent), "a long, b long")
+        return pairs.mapInArrow(_linked(percent), "a long, b long")
 
     # The set that shares most of its prefix is the likeliest source of the others.
     typical = shared.groupBy("s").agg((F.count("*") / F.first("n")).alias("typical"))

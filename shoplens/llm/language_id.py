@@ -28,21 +28,25 @@ BLOCK = 4000
 MIN_SHARE = 0.03
 
 
-def fit_dictionaries(labelled: DataFrame, documents: int = 120, excerpt: int = 1000) -> dict[str, bytes]:
+def fit_dictionaries(labelled: DataFrame, most_bytes: int = 120_000, documents: int = 400) -> dict[str, bytes]:
     """One dictionary per language from rows of ``(id, text, lang)``.
 
-    The fit is bounded: each language gives the ``documents`` texts whose ids
-    have the smallest hashes, and each of these at most ``excerpt`` characters
-    (120,000 characters a language by default).
+    The fit is bounded: each language gives whole texts in the order of their
+    ids' hashes, as far as they fit into ``most_bytes`` and ``documents``. Texts
+    above a tenth of that size are passed over, unless a language has no others;
+    then its first one is the dictionary.
     """
-    labelled = labelled.where("text is not null and lang is not null")
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = labelled.select("id", "lang").withColumn("n", order).where(F.col("n") <= documents).select("id", "lang").distinct()
-    rows = labelled.select("id", "lang", F.substring("text", 1, excerpt).alias("text")).join(F.broadcast(chosen), ["id", "lang"]).collect()
-    found: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.id, r.text)):
-        found.setdefault(row.lang, []).append(row.text)
-    return {lang: "\n".join(texts[:documents]).lower().encode() for lang, texts in found.items()}
+    labelled = labelled.where("text is not null and lang is not null").select("id", "lang", "text", (F.octet_length("text") > most_bytes // 10).alias("long"))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("id"), "id")
+    taken = (F.col("n") <= documents) & (~F.col("long") | (F.col("n") == 1))
+    chosen = labelled.drop("text").withColumn("n", F.row_number().over(order)).where(taken).select("id", "lang").distinct()
+    rows = labelled.join(F.broadcast(chosen), ["id", "lang"]).withColumn("n", F.row_number().over(order.orderBy("long", F.xxhash64("id"), "id", "text"))).where(taken)
+    found: dict[str, bytes] = {}
+    for row in sorted(rows.select("lang", "n", "text").collect()):
+        text = row.text.lower().encode() + b"\n"
+        if row.lang not in found or len(found[row.lang]) + len(text) <= most_bytes:
+            found[row.lang] = found.get(row.lang, b"") + text
+    return found
 
 
 class Classifier:

@@ -16,7 +16,6 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,21 +170,20 @@ def pack(pieces: DataFrame, tokens: int = 4096, documents: int | None = None, at
     ``ids`` is joined on after placing, so that blocks stay small.
     """
     with_ids = "ids" in pieces.columns
-    if with_ids:
-        pieces = pieces.withColumn("row", F.monotonically_increasing_id())
-    stored = tables.store(pieces, "pieces")
+    stored = tables.store(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     pieces = stored.drop("ids")
     blocks = -(-pieces.count() // BLOCK_PIECES) or 1
     limits = (tokens, documents or tokens, attention or tokens * tokens)
 
-    def place(block: pd.DataFrame) -> pd.DataFrame:
+    def place(block: pa.Table) -> pa.Table:
         sequence, offset = best_fit(block["length"].to_numpy(), *limits, rule)
-        return block.assign(sequence_id=sequence + (int(block["block"].iloc[0]) << 32), offset=offset).drop(columns="block")
+        sequence += block["block"][0].as_py() << 32
+        return block.drop_columns("block").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).cast("int"))
-    placed = dealt.groupBy("block").applyInPandas(place, ", ".join([*columns, "sequence_id long", "offset long"]))
-    return placed.join(stored.select("row", "ids"), "row").drop("row") if with_ids else placed
+    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+    placed = dealt.groupBy("block").applyInArrow(place, ", ".join([*columns, "sequence_id long", "offset long"]))
+    return (placed.join(stored.select("row", "ids"), "row") if with_ids else placed).drop("row")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, root: str, tokenizer: str | None = None, with_ids: bool = True, known_words: int = 100_000) -> DataFrame:

@@ -5,7 +5,7 @@ each row; a cell keeps how many digests it holds, their XOR, and the XOR of
 their check values. Subtracting the sketches of two texts cancels what they
 share. A cell left with a single digest gives it away; taking that digest out of
 its other cells uncovers more, until every differing digest is known. If cells
-stay stuck, larger sketches are tried. All of it is column expressions.
+stay stuck, sketches of twice the size follow. All of it is column expressions.
 
 A paragraph is a line. A long line is also cut after a sentence that ends past
 its 200th character, so that texts of few lines can be alike in part.
@@ -24,6 +24,7 @@ ROWS = 4
 FIRST_WIDTH = 4
 WIDTH = 7
 PART = 8
+DOUBLINGS = 12
 _PARAGRAPH = r"[^\n]{200,}?[.!?](?=\s)|[^\n]+"
 
 
@@ -38,9 +39,9 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
-def _belongs(digest: Column, cell: Column, width: int) -> Column:
+def _belongs(digest: Column, cell: Column, width: int | Column) -> Column:
     """Whether a digest goes into a cell: each row takes other bits of it."""
-    return F.pmod(F.call_function("shiftright", digest, cell["bits"]), F.lit(width)) == cell["place"]
+    return F.pmod(F.call_function("shiftright", digest, cell["bits"]), F.lit(width) if isinstance(width, int) else width) == cell["place"]
 
 
 def _check(digest: Column) -> Column:
@@ -54,15 +55,24 @@ def _combine(cell: Column, n: Column, keys: Column, checks: Column) -> Column:
     )
 
 
-def sketch(items: Column, width: int) -> Column:
+def _empty(width: int | Column) -> Column:
+    """Cells without digests, row by row."""
+    if isinstance(width, int):
+        cells = [f"struct({15 * row} as bits, {place}L as place, 0 as n, 0L as keys, 0L as checks)" for row in range(ROWS) for place in range(width)]
+        return F.expr(f"array({', '.join(cells)})")
+    zero, none = F.lit(0).cast("long"), F.lit(0)
+    cell = lambda k: F.struct((F.floor(k / width) * 15).cast("int").alias("bits"), (k % width).alias("place"), none.alias("n"), zero.alias("keys"), zero.alias("checks"))
+    return F.transform(F.sequence(zero, ROWS * width - 1), cell)
+
+
+def sketch(items: Column, width: int | Column) -> Column:
     """The cells of some digests, with ``n`` digests each and the XOR of their ``keys`` and ``checks``."""
-    empty = [f"struct({15 * row} as bits, {place}L as place, 0 as n, 0L as keys, 0L as checks)" for row in range(ROWS) for place in range(width)]
 
     def fill(cell: Column) -> Column:
         own = F.filter(items, lambda x: _belongs(x, cell, width))
         return F.aggregate(own, cell, lambda c, x: _combine(c, c["n"] + 1, x, _check(x)))
 
-    return F.transform(F.expr(f"array({', '.join(empty)})"), fill)
+    return F.transform(_empty(width), fill)
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -70,7 +80,7 @@ def subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: _combine(x, x["n"] - y["n"], y["keys"], y["checks"]))
 
 
-def peel(cells: Column, width: int, rounds: int = 8) -> Column:
+def peel(cells: Column, width: int | Column, rounds: int = 8) -> Column:
     """The differing digests, or null if cells stay stuck."""
 
     def step(state: Column, _: Column) -> Column:
@@ -92,37 +102,49 @@ def peel(cells: Column, width: int, rounds: int = 8) -> Column:
     return _let(done, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0)), s["found"]))
 
 
-def _count_by_parts(a: Column, b: Column) -> Column:
-    """How many digests differ, from one sketch for every few of them.
+def _by_parts(a: Column, b: Column) -> Column:
+    """The differing digests, from one sketch for every few digests.
 
-    A part whose cells stay stuck gets a sketch of twice the size; digests that
-    even this leaves stuck are compared directly.
+    Sorting puts the digests of a part side by side. A part whose cells stay
+    stuck gets sketches of twice the size, and again, until they come apart.
     """
     parts = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / PART).cast("int"))
 
-    def of_part(p: Column) -> Column:
-        def own(items: Column) -> Column:
-            return F.filter(items, lambda x: F.pmod(F.xxhash64(x), parts) == p)
+    def dealt(items: Column, first: bool) -> Column:
+        return F.transform(items, lambda x: F.struct(F.pmod(F.xxhash64(x), parts).alias("part"), F.lit(first).alias("first"), x.alias("x")))
+
+    def of_part(own: Column) -> Column:
+        side = lambda first: F.transform(F.filter(own, lambda r: r["first"] == F.lit(first)), lambda r: r["x"])
+
+        def recover(pair: Column) -> Column:
+            at = lambda width: peel(subtract(sketch(pair["x"], width), sketch(pair["y"], width)), width)
+            widths = F.transform(F.sequence(F.lit(1), F.lit(DOUBLINGS)), lambda k: (F.pow(F.lit(2), k) * WIDTH + 1).cast("long"))
+            return F.coalesce(at(WIDTH), F.aggregate(widths, F.lit(None).cast("array<long>"), lambda found, width: F.coalesce(found, at(width))))
 
-        def count(pair: Column) -> Column:
-            x, y = pair["x"], pair["y"]
-            tries = [F.size(peel(subtract(sketch(x, width), sketch(y, width)), width)) for width in (WIDTH, 2 * WIDTH + 1)]
-            return F.coalesce(*tries, F.size(F.array_except(x, y)) + F.size(F.array_except(y, x)))
+        return _let(F.struct(side(True).alias("x"), side(False).alias("y")), recover)
 
-        return _let(F.struct(own(a).alias("x"), own(b).alias("y")), count)
+    def split(rows: Column) -> Column:
+        begins = F.transform(rows, lambda r, i: F.when(r["part"].eqNullSafe(F.get(rows, i - 1)["part"]), -1).otherwise(i))
+        part = lambda begins: F.transform(begins, lambda i, k: of_part(F.slice(rows, i + 1, F.coalesce(F.get(begins, k + 1), F.size(rows)) - i)))
+        return F.flatten(_let(F.filter(begins, lambda i: i >= 0), part))
 
-    counts = F.transform(F.sequence(F.lit(0), parts - 1), of_part)
-    return F.aggregate(counts, F.lit(0), lambda total, x: total + x)
+    return _let(F.array_sort(F.concat(dealt(a, True), dealt(b, False))), split)
 
 
 def differing(a: Column, b: Column, first_a: Column, first_b: Column) -> Column:
-    """How many digests only one side has: from the two small sketches, or else from larger ones."""
-    return F.coalesce(F.size(peel(subtract(first_a, first_b), FIRST_WIDTH)), _count_by_parts(a, b))
+    """The digests that only one side has: from the two small sketches, or else from larger ones."""
+    return F.coalesce(peel(subtract(first_a, first_b), FIRST_WIDTH), _by_parts(a, b))
 
 
-def likeness(a: Column, b: Column, different: Column) -> Column:
-    """Shared share of all digests of two sides; two empty sides are alike."""
-    total = F.size(a) + F.size(b)
+def differing_paragraphs(a: Column, b: Column) -> Column:
+    """The digests of paragraphs that only one of two texts has, recovered from their sketches."""
+    sides = F.struct(digests(a).alias("a"), digests(b).alias("b"))
+    return _let(sides, lambda s: differing(s["a"], s["b"], sketch(s["a"], FIRST_WIDTH), sketch(s["b"], FIRST_WIDTH)))
+
+
+def likeness(a: Column, b: Column, only_one: Column) -> Column:
+    """Shared share of all digests of two sides, given those that only one has; two empty sides are alike."""
+    total, different = F.size(a) + F.size(b), F.size(only_one)
     return F.when(total == 0, 1.0).otherwise((total - different) / (total + different))
 
 
@@ -142,13 +164,12 @@ def with_next(docs: DataFrame, buckets: int) -> DataFrame:
     bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("id"))) if cuts else F.lit(0)
     order = [F.asc_nulls_first("id"), F.xxhash64("text")]
     docs = docs.withColumn("bucket", F.coalesce(bucket, F.lit(0)))
-    firsts = docs.groupBy("bucket").agg(F.min_by("text", F.struct(F.coalesce("id", F.lit(-(1 << 63))), F.xxhash64("text"))).alias("first"))
-    firsts = firsts.select(F.col("bucket").alias("b"), F.coalesce("first", F.lit("")).alias("first")).orderBy("b").collect()
-    after = {row.b: firsts[(k + 1) % len(firsts)].first for k, row in enumerate(firsts)}
-    spark = docs.sparkSession
-    after = spark.createDataFrame(list(after.items()) or [(0, "")], "bucket int, after string")
+    firsts = docs.groupBy("bucket").agg(F.min_by("text", F.struct(F.coalesce("id", F.lit(-(1 << 63))), F.xxhash64("text"))).alias("after"))
+    filled = sorted(r.bucket for r in docs.select("bucket").distinct().collect())
+    before = dict(zip(filled, [*filled[-1:], *filled[:-1]], strict=True)) or {0: 0}
+    firsts = firsts.withColumn("bucket", F.create_map(*[F.lit(b) for pair in before.items() for b in pair])[F.col("bucket")])
     docs = docs.withColumn("next", F.lead(F.coalesce("text", F.lit(""))).over(Window.partitionBy("bucket").orderBy(*order)))
-    return docs.join(F.broadcast(after), "bucket", "left").withColumn("next", F.coalesce("next", "after")).drop("after", "bucket")
+    return docs.join(firsts, "bucket", "left").withColumn("next", F.coalesce("next", "after", F.lit(""))).drop("after", "bucket")
 
 
 def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -157,7 +178,8 @@ def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column:
     The edited text has its last half replaced by as much of the start of the
     next document. Returns the id column, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, and the likeness of the text to the
-    edited one (``near_edited``) and to the next document (``near_next``). Null
+    edited one (``near_edited``) and to the next document (``near_next``), and
+    ``changed``, the digests of paragraphs that the edit added or removed. Null
     texts are empty. A null id comes first; rows with equal ids are ordered by
     a hash of their text. Other columns are ignored, whatever their names.
     """
@@ -169,8 +191,11 @@ def edited_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column:
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next", F.lit(1), half))
     docs = docs.select("id", size.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"), digests(F.col("text")).alias("a"), digests(edited).alias("e"), digests(F.col("next")).alias("x"))
     rows = docs.withColumns({f"{c}_sketch": sketch(F.col(c), FIRST_WIDTH) for c in "aex"})
-    near = {name: likeness(F.col("a"), F.col(c), differing(F.col("a"), F.col(c), F.col("a_sketch"), F.col(f"{c}_sketch"))) for name, c in (("near_edited", "e"), ("near_next", "x"))}
-    return rows.select(F.col("id").alias(id_column), "n_chars", "edited_sha256", as_text(F.col("a_sketch")).alias("fingerprint"), as_text(F.col("e_sketch")).alias("edited_fingerprint"), *(c.alias(n) for n, c in near.items()))
+    apart = {name: differing(F.col("a"), F.col(c), F.col("a_sketch"), F.col(f"{c}_sketch")) for name, c in (("changed", "e"), ("other", "x"))}
+    return rows.withColumns(apart).select(
+        F.col("id").alias(id_column), "n_chars", "edited_sha256", as_text(F.col("a_sketch")).alias("fingerprint"), as_text(F.col("e_sketch")).alias("edited_fingerprint"),
+        likeness(F.col("a"), F.col("e"), F.col("changed")).alias("near_edited"), likeness(F.col("a"), F.col("x"), F.col("other")).alias("near_next"), "changed",
+    )
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -112,7 +112,7 @@ def fit_on_sample(docs: DataFrame, ratings: DataFrame, most: int = 10_000) -> Or
     tables.small_batches(docs.sparkSession)
     chosen = ratings.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most)
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("grade", "text")
-    rows = rated.mapInArrow(_features, "grade int, features binary").toArrow()
+    rows = rated.mapInArrow(_features, "grade int, features binary").limit(most).toArrow()
     features = [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("features")]
     order = sorted(range(len(features)), key=lambda k: features[k].tobytes()[:64])
     grades = rows.column("grade").to_numpy().astype(int)

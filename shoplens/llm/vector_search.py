@@ -57,13 +57,13 @@ def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(vectors: DataFrame, most: int = 10_000, seed: int = 11) -> Index:
-    """Fit on the ``most`` vectors with the smallest id hashes; all vectors are indexed later.
+    """Fit on a tenth of the vectors, ``most`` at most: those with the smallest id hashes.
 
-    The number of lists follows the square root of the number of vectors, up to
-    a tenth of the sample.
+    All vectors are indexed later. The number of lists follows the square root
+    of the number of vectors, up to a tenth of the sample.
     """
     known = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)).alias("longest")).first()
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).toPandas()
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(min(most, -(-known.n // 10))).toPandas()
     sample, random = _matrix(rows["v"]), np.random.default_rng(seed)
     size = sample.shape[1] + 1
     index = Index(float(np.sqrt(known.longest or 0)), np.linalg.qr(random.normal(size=(size, size)))[0], None, sample, rows["id"].to_numpy())
@@ -109,12 +109,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, probes: float = 0.
     ``probes`` is the share of lists that a query scans. Vectors without any
     structure need most of them; clustered ones far fewer. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, ties to the smaller id. Rows
-    with a null id, or a vector that is null, zero or not finite, take no part.
-    Vectors must agree in length. Other columns are ignored.
+    with a null id, or a vector that is null, zero, not finite, or of another
+    length than most vectors, take no part. Other columns are ignored.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column).cast("array<double>")
     rows = vectors.where(F.col(id_column).isNotNull() & usable(vector)).select(F.col(id_column).cast("long").alias("id"), vector.alias("v"), queries.alias("asks"))
+    usual = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = rows.where(F.size("v") == (usual["size"] if usual else 0))
     # Of equal vectors, only the first k + 1 can be among anyone's nearest.
     copies = Window.partitionBy("v").orderBy("id")
     members = rows.select("id", "v").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "v")
@@ -142,7 +144,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, probes: float = 0.
         return q, scores, np.argsort(-scores, 1, kind="stable")[:, :k]
 
     def seeds(parts):
-        """Each query's nearest in the sample, so that none ends with fewer than it could."""
+        """Each query's nearest in the sample."""
         own = index.value
         for part in parts:
             for k0 in range(0, len(part), 200):
@@ -189,7 +191,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, probes: float = 0.
     parts = placed.withColumn("part", F.pmod(F.xxhash64("id"), count).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(asked - 1))))
     keys = ["list", "part", "block"]
     found = asks.groupBy(*keys).cogroup(parts.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    found = found.union(rows.where("asks").select("id", "v").mapInPandas(seeds, "query_id long, vec_id long, score double"))
+    found = tables.store(found, "found")
+    # A query whose lists hold fewer than k takes the rest from the sample.
+    full = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k)
+    short = rows.where("asks").select("id", "v").join(full, "id", "left_anti")
+    found = found.union(short.mapInPandas(seeds, "query_id long, vec_id long, score double"))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
