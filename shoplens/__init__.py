@@ -10,4 +10,4 @@ folder of Parquet tables and ``shoplens.streaming`` keeps selected results
 up to date from a stream of raw files.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

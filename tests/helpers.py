@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_events", "product_catalog", "brand_directory", "category_tree"]
+TABLES = ["shop_events", "product_catalog", "brand_directory", "category_tree", "order_lines"]
 
 
 def data_dir(sf: str) -> str:

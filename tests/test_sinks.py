@@ -95,3 +95,13 @@ def test_warehouse_fails_on_missing_input(spark, tmp):
     with pytest.raises(Exception):
         build_warehouse(spark, f"{tmp}/does-not-exist", f"{tmp}/wh")
     assert not os.path.exists(f"{tmp}/wh")
+
+
+def test_reloading_an_emptied_day_empties_it(spark, tmp_path):
+    raw, table = golden_raw(spark), f"{tmp_path}/detail"
+    partitioned_sink(clean_events(raw), table)
+    days = [r["dt"] for r in clean_events(raw).where("dt IS NOT NULL").groupBy("dt").count().orderBy("dt").collect()]
+    left = raw.where(~F.col("event_time").startswith(str(days[0])))
+    for _ in range(2):
+        load_days(left, table, days)
+        assert sorted(map(str, read_detail_table(spark, table).collect())) == sorted(map(str, clean_events(left).collect()))
