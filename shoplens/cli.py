@@ -18,9 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import analysis, customers, dashboard, detail, loads, marts, orders, reports
+from shoplens.plans import analysis, customers, dashboard, detail, loads, marts, orders, reports, upkeep
 
-JOB_MODULES = (marts, detail, reports, analysis, customers, dashboard, loads, orders)
+JOB_MODULES = (marts, detail, reports, analysis, customers, dashboard, loads, orders, upkeep)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import orders
+from shoplens.operators import demand, orders
 from shoplens.operators.clean import dedup_by_instant
 from shoplens.plans.common import detail_events, with_detail, write_table
 from shoplens.session import cut_lineage, use_utc
@@ -81,3 +81,9 @@ SELECT dt, coalesce(lines, 0) AS lines, coalesce(units, 0) AS units, CAST(coales
 FROM by_line FULL JOIN by_purchase USING (dt)
 """
 )
+
+
+def demand_forecast(spark: SparkSession, root: str, start: str = "2021-01-04") -> DataFrame:
+    """Units expected per category and day for four weeks from ``start``, beside those ordered."""
+    use_utc(spark)
+    return demand.demand_forecast(read_table(spark, root, "order_lines"), read_table(spark, root, "product_catalog"), start)

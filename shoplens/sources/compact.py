@@ -1,22 +1,28 @@
-"""Merging the many small files of a partitioned table, one partition at a time.
+"""Rewriting single partitions of a table: merging many small files, erasing rows.
 
 Streams and daily loads leave many small files per day. Compaction rewrites only
-partitions with more files than their size calls for. Replacing files of a table is
-not one step, so the merged rows are first written beside it and noted in a log. A
-run that was stopped between the two is finished from that copy by the next one,
-which should come before other loads of the same days.
+partitions with more files than their size calls for; erasure only those that hold
+such rows. Replacing files of a table is not one step, so the new files are first
+written beside it and noted in a log. A run that was stopped between the two is
+finished from that copy by the next one, which should come before other loads of the
+same days. Copies are emptied once they are no longer needed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import time
+import urllib.parse
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import cut_lineage
+from shoplens.sources.files import parquet_sink
+
 FILE_BYTES = 128 << 20
 LOG_SCHEMA = "at long, folder string, done boolean"
 
@@ -46,21 +52,37 @@ def _finish(spark: SparkSession, path: str, folder: str, by: str) -> None:
     copy = spark.read.parquet(f"{path}/_compaction/{folder}")
     _write(copy, path, by, {r[by]: r["files"] for r in partition_files(copy, by).collect()})
     _note(spark, path, folder, done=True)
+    _empty(copy, f"{path}/_compaction/{folder}")
 
 
-def finish_stopped(spark: SparkSession, path: str, by: str = "dt") -> None:
-    """Complete compactions of the table at ``path`` that were stopped while replacing files."""
+def _empty(rows: DataFrame, folder: str) -> None:
+    """Replace what ``folder`` holds by a file without rows."""
+    parquet_sink(rows.sparkSession.createDataFrame([], rows.schema), folder)
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    """``folder, done, at`` of every copy made for the table at ``path``, or None before the first."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{path}/_compaction/log")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return
-    left = log.groupBy("folder").agg(F.max("done").alias("done"), F.min("at").alias("at")).where("NOT done")
-    for entry in left.orderBy("at").collect():
+        return None
+    return log.groupBy("folder").agg(F.max("done").alias("done"), F.min("at").alias("at"))
+
+
+def finish_stopped(spark: SparkSession, path: str, by: str = "dt") -> None:
+    """Complete compactions of the table at ``path`` that were stopped while replacing files."""
+    log = _log(spark, path)
+    for entry in log.where("NOT done").orderBy("at").collect() if log else ():
         _finish(spark, path, entry["folder"], by)
 
 
+def _in_partitions(by: str, values: Collection) -> Column:
+    known = [v for v in values if v is not None]
+    return F.col(by).isin(known) | (F.col(by).isNull() if None in values else F.lit(False))
+
+
 def compact_table(spark: SparkSession, path: str, by: str = "dt", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge files until no partition has more than one per started ``file_bytes``.
 
@@ -78,8 +100,7 @@ def compact_table(spark: SparkSession, path: str, by: str = "dt", file_bytes: in
         if not most:
             break
         folder = f"copy-{uuid.uuid4().hex}"
-        days = F.col(by).isin([d for d in most if d is not None]) | (F.col(by).isNull() if None in most else F.lit(False))
-        _write(spark.read.parquet(path).where(days), f"{path}/_compaction/{folder}", by, most)
+        _write(spark.read.parquet(path).where(_in_partitions(by, most)), f"{path}/_compaction/{folder}", by, most)
         copied = {r[by]: r["row_count"] for r in partition_files(spark.read.parquet(f"{path}/_compaction/{folder}"), by).collect()}
         if copied != {day: now[day]["row_count"] for day in most}:
             raise RuntimeError(f"{path} changed while its files were being merged; nothing was replaced")
@@ -90,3 +111,41 @@ def compact_table(spark: SparkSession, path: str, by: str = "dt", file_bytes: in
     rows = [(day, r["row_count"], r["files"], now[day]["files"]) for day, r in before.items()]
     kind = spark.read.parquet(path).schema[by].dataType.simpleString()
     return spark.createDataFrame(rows, f"`{by}` {kind}, row_count long, files_before int, files_after int")
+
+
+def erase_rows(users: DataFrame, path: str, by: str = "dt") -> DataFrame:
+    """Remove all rows of ``users`` from the table at ``path``; return ``user_id, removed``.
+
+    Partitions without such rows keep their files. Copies that a stopped run left
+    behind are emptied too, so no file below ``path`` holds an erased row.
+    """
+    spark, path = users.sparkSession, path.rstrip("/")
+    finish_stopped(spark, path, by)
+    spark.catalog.refreshByPath(path)
+    table = spark.read.parquet(path)
+    removed = cut_lineage(table.join(users, "user_id").groupBy("user_id").agg(F.count("*").alias("removed")))
+    held = {r[by] for r in table.join(users, "user_id", "left_semi").select(by).distinct().collect()}
+    if held:
+        affected = table.where(_in_partitions(by, held))
+        sizes = {r[by]: r["bytes"] for r in partition_files(affected, by).collect()}
+        kept = affected.join(users, "user_id", "left_anti").select(*table.columns)
+        remaining = {r[by] for r in kept.select(by).distinct().collect()}
+        # A partition of nothing but erased rows has no copy to be replaced from; its folder gets an empty file.
+        folder_of = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+        bare = affected.where(_in_partitions(by, held - remaining)).select(folder_of).distinct().collect()
+        for file in bare:
+            _empty(table.drop(by), urllib.parse.unquote(file["folder"]))
+        if remaining:
+            folder = f"copy-{uuid.uuid4().hex}"
+            _write(kept.where(_in_partitions(by, remaining)), f"{path}/_compaction/{folder}", by, {v: -(-sizes[v] // FILE_BYTES) for v in remaining})
+            _note(spark, path, folder, done=False)
+            _finish(spark, path, folder, by)
+        spark.catalog.refreshByPath(path)
+    log = _log(spark, path)
+    for entry in log.where("done").collect() if log else ():
+        copy = spark.read.parquet(f"{path}/_compaction/{entry['folder']}")
+        if not copy.isEmpty():
+            _empty(copy, f"{path}/_compaction/{entry['folder']}")
+    if not spark.read.parquet(path).join(users, "user_id", "left_semi").isEmpty():
+        raise RuntimeError(f"{path} still holds rows of users to erase; it changed during the run")
+    return removed

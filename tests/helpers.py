@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["shop_events", "product_catalog", "brand_directory", "category_tree", "order_lines"]
+TABLES = ["shop_events", "product_catalog", "brand_directory", "category_tree", "order_lines", "event_receipts"]
 
 
 def data_dir(sf: str) -> str:
