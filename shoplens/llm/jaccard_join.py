@@ -50,24 +50,24 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _describe(size: int):
-    """Per text its id, set id, set size and stretches; per task the slices of its count sketch."""
+    """Per text its id and key, set id, set size and stretches; per task the slices of its count sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_CELLS, np.int32)
         for batch in batches:
-            rows = list(shingle_sets(batch.column(1), size))
+            rows = list(shingle_sets(batch.column(2), size))
             for _, hashes in rows:
                 np.add.at(counts, (hashes % np.uint64(SKETCH_CELLS)).astype(np.int64), 1)
             none = pa.nulls(len(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([set_id(h) for _, h in rows], pa.int64()), pa.array([len(h) for _, h in rows], pa.int32()), none.cast(pa.int32()), pa.array([stretches(h).tobytes() for _, h in rows], pa.binary())],
-                ["id", "s", "n", "slice", "counts"],
+                [batch.column(0), batch.column(1), pa.array([set_id(h) for _, h in rows], pa.int64()), pa.array([len(h) for _, h in rows], pa.int32()), none.cast(pa.int32()), pa.array([stretches(h).tobytes() for _, h in rows], pa.binary())],
+                ["id", "t", "s", "n", "slice", "counts"],
             )
         parts = [x.tobytes() for x in np.split(counts, SKETCH_SLICES)]
         none = pa.nulls(SKETCH_SLICES)
         yield pa.RecordBatch.from_arrays(
-            [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.int32()), pa.array(range(SKETCH_SLICES), pa.int32()), pa.array(parts, pa.binary())],
-            ["id", "s", "n", "slice", "counts"],
+            [*[none.cast(pa.int64())] * 3, none.cast(pa.int32()), pa.array(range(SKETCH_SLICES), pa.int32()), pa.array(parts, pa.binary())],
+            ["id", "t", "s", "n", "slice", "counts"],
         )
 
     return run
@@ -213,21 +213,12 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, marks: DataFrame, size: int) ->
     return docs.select(key.alias("k"), "text").mapInArrow(tables.tidy(_sets(size, shared_bits)), "s long, grams binary").dropDuplicates(["s"])
 
 
-def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """Group texts that are linked, directly or through others.
-
-    Two texts link when ``100 * common >= percent * all`` for their sets of
-    ``size``-word n-grams. Returns one row per input row: the id column,
-    ``n_shingles`` (set size) and ``component_id``, the smallest id in the
-    group. Texts without words, nulls included, link with nothing. Rows with a
-    null or repeated id are kept; a group whose ids are all null has a null
-    component. Other columns are ignored, whatever their names.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, t, n, root`` of every row of ``docs (id, text)``: hash of its text, set size and group of similar sets."""
     spark = docs.sparkSession
     tables.small_batches(spark)
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = tables.store(docs.mapInArrow(tables.tidy(_describe(size)), "id long, s long, n int, slice int, counts binary"), "described")
-    members = described.where("slice is null").select("id", "s", "n", "counts")
+    described = tables.store(docs.select("id", F.xxhash64("text"), "text").mapInArrow(tables.tidy(_describe(size)), "id long, t long, s long, n int, slice int, counts binary"), "described")
+    members = described.where("slice is null").select("id", "t", "s", "n", "counts")
     rank = spark.sparkContext.broadcast(_common_rank(described))
 
     grams = docs.select("text").mapInArrow(tables.tidy(_prefixes(size, percent, rank)), "h long, s long, n int, p int")
@@ -261,7 +252,21 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     more = tables.store(links(rest.select(F.col("x.s").alias("a"), F.col("y.s").alias("b"))), "links")
     roots = tables.store(connected_components(found.union(more)), "roots")
 
-    members = members.select("id", "s", "n").join(roots.withColumnRenamed("node", "s"), "s", "left").withColumn("root", F.coalesce("root", "s"))
+    members = members.select("id", "t", "s", "n").join(roots.withColumnRenamed("node", "s"), "s", "left")
+    return members.select("id", "t", "n", F.coalesce("root", "s").alias("root"))
+
+
+def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """Group texts that are linked, directly or through others.
+
+    Two texts link when ``100 * common >= percent * all`` for their sets of
+    ``size``-word n-grams. Returns one row per input row: the id column,
+    ``n_shingles`` (set size) and ``component_id``, the smallest id in the
+    group. Texts without words, nulls included, link with nothing. Rows with a
+    null or repeated id are kept; a group whose ids are all null has a null
+    component. Other columns are ignored, whatever their names.
+    """
+    members = _grouped(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), size, percent)
     smallest = members.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
     return members.join(smallest.select("root", "component_id", F.lit(True).alias("grouped")), "root", "left").select(
         F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"),
@@ -275,9 +280,20 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop near duplicates: of each group of similar documents, the one with the smallest id stays.
+    """Drop near duplicates: of each group of similar texts, exactly one row stays.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    It is one with the smallest id, or any if none has an id. Each row is judged by its
+    own text, so an id that several rows share decides nothing. Texts without words stay.
     """
-    groups = similar_text_groups(docs)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    members = _grouped(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), 5, 80).where("n > 0")
+    members = tables.store(members.groupBy("root", "id", "t").agg(F.count("*").alias("rows")), "members")
+    stays = members.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("nameless"), "id", "t")).alias("stays"), F.sum("rows").alias("all")).where("all > 1")
+    chosen = F.col("id").eqNullSafe(F.col("stays.id")) & (F.col("t") == F.col("stays.t"))
+    crowded = tables.store(members.join(stays, "root").select("id", "t", "rows", chosen.alias("chosen")).where("NOT chosen OR rows > 1"), "crowded")
+
+    def among(rows: DataFrame, how: str) -> DataFrame:
+        same = F.col("docs.doc_id").cast("long").eqNullSafe(F.col("rows.id")) & (F.xxhash64("docs.text") == F.col("rows.t"))
+        return docs.alias("docs").join(rows.alias("rows"), same, how)
+
+    # A chosen row that was delivered several times stays once.
+    return among(crowded, "left_anti").unionByName(among(crowded.where("chosen"), "left_semi").dropDuplicates(["doc_id", "text"]))

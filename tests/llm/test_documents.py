@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoplens.llm import suffix_dedup
+from shoplens.llm import jaccard_join, suffix_dedup
 from shoplens.llm.jaccard_join import similar_text_groups
 from shoplens.llm.paragraph_sketch import edited_fingerprints
 from shoplens.llm.suffix_dedup import remove_repeats
@@ -109,3 +109,14 @@ def test_repeated_rows_keep_their_text(spark):
     got = remove_repeats(spark.createDataFrame(rows, KINDS)).collect()
     assert len(got) == 2 and got[0] == got[1]
     assert {r.component_id for r in similar_text_groups(spark.createDataFrame(rows, KINDS)).collect()} == {1}
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    # Made-up texts: copies under one id, copies without an id, one id with two texts, a near copy.
+    text = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcd"}
+    rows = [(1, text["a"]), (1, text["a"]), (1, text["b"]), (2, text["b"] + " end"), (None, text["c"]), (None, text["c"]), (3, text["a"]), (3, text["d"]), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, t string, rows string")
+    kept = jaccard_join.keep_one_per_group(spark, docs, "")
+    want = [(1, text["a"]), (1, text["b"]), (None, text["c"]), (3, text["d"]), (4, None), (4, None), (5, "")]
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(map(str, spark.createDataFrame(want, "doc_id long, text string").collect()))
