@@ -36,6 +36,7 @@ from shoplens.llm.words import mix, shingle_sets
 SKETCH_CELLS = 1 << 20
 SKETCH_SLICES = 32
 FILTER_BITS = 1 << 26
+SPREAD = 16
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -256,6 +257,13 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return members.select("id", "t", "n", F.coalesce("root", "s").alias("root"))
 
 
+def _with_group(members: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join each member with the one row of its group; a group's members are spread over several tasks."""
+    part = F.pmod(F.xxhash64("id", "t"), F.lit(SPREAD)).cast("int")
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return members.withColumn("part", part).join(copies, ["root", "part"], how).drop("part")
+
+
 def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked, directly or through others.
 
@@ -268,7 +276,7 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     members = _grouped(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), size, percent)
     smallest = members.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
-    return members.join(smallest.select("root", "component_id", F.lit(True).alias("grouped")), "root", "left").select(
+    return _with_group(members, smallest.select("root", "component_id", F.lit(True).alias("grouped")), "left").select(
         F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("grouped") & (F.col("n") > 0), F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
     )
@@ -289,7 +297,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataF
     members = tables.store(members.groupBy("root", "id", "t").agg(F.count("*").alias("rows")), "members")
     stays = members.groupBy("root").agg(F.min(F.struct(F.isnull("id").alias("nameless"), "id", "t")).alias("stays"), F.sum("rows").alias("all")).where("all > 1")
     chosen = F.col("id").eqNullSafe(F.col("stays.id")) & (F.col("t") == F.col("stays.t"))
-    crowded = tables.store(members.join(stays, "root").select("id", "t", "rows", chosen.alias("chosen")).where("NOT chosen OR rows > 1"), "crowded")
+    crowded = tables.store(_with_group(members, stays, "inner").select("id", "t", "rows", chosen.alias("chosen")).where("NOT chosen OR rows > 1"), "crowded")
 
     def among(rows: DataFrame, how: str) -> DataFrame:
         same = F.col("docs.doc_id").cast("long").eqNullSafe(F.col("rows.id")) & (F.xxhash64("docs.text") == F.col("rows.t"))
