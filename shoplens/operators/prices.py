@@ -56,14 +56,18 @@ def invalid_price_report(ev: DataFrame, rule: str = "negative", max_rate: float
     ).withColumn("dropped", F.col("rate") < F.col("max_rate"))
 
 
-def drop_invalid_prices(ev: DataFrame, rule: str = "negative", max_rate: float = 0.001) -> tuple[DataFrame, DataFrame]:
+def drop_invalid_prices(
+    ev: DataFrame, rule: str = "negative", max_rate: float = 0.001, report: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Drop rows breaking ``rule`` only when they are rarer than ``max_rate``.
 
     Returns ``(rows, report)``: the kept rows, with the input's columns, and
     the one-row :func:`invalid_price_report`. The decision is a scalar
-    subquery, so both results stay lazy.
+    subquery, so both results stay lazy. A ``report`` made before saves counting
+    the rows again.
     """
-    report = invalid_price_report(ev, rule, max_rate)
+    if report is None:
+        report = invalid_price_report(ev, rule, max_rate)
     drop = report.select("dropped").scalar()
     kept = ev.where(~(drop & F.coalesce(invalid_price_rule(rule), F.lit(False))))
     return kept, report

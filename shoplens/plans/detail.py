@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import clean as C
 from shoplens.operators import prices as PR
-from shoplens.plans.common import detail_events, with_detail
+from shoplens.plans.common import detail_events, raw_events, with_detail
 from shoplens.session import fresh_dir
 from shoplens.sources.files import parquet_sink, read_table
 
@@ -124,9 +124,9 @@ def drop_invalid_prices(spark: SparkSession, root: str, max_rate: float = 0.001)
     dropped) is written beside the result, in a fresh folder of the shared
     area.
     """
-    kept, report = PR.drop_invalid_prices(detail_events(spark, root), "negative", max_rate)
-    parquet_sink(report, fresh_dir(spark, "invalid_price_report"))
-    return kept
+    path = fresh_dir(spark, "invalid_price_report")
+    parquet_sink(PR.invalid_price_report(C.distinct_event_prices(raw_events(spark, root)), "negative", max_rate), path)
+    return PR.drop_invalid_prices(detail_events(spark, root), "negative", max_rate, spark.read.parquet(path))[0]
 
 
 DROP_INVALID_PRICES_SQL = with_detail(

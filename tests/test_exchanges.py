@@ -37,10 +37,16 @@ def test_arranged_rows_are_the_detail_rows(raw, arrange):
     assert exchanges(arrange(raw)) == 1
 
 
+def test_prices_of_distinct_rows(raw):
+    assert rows(C.distinct_event_prices(raw)) == rows(C.clean_events(raw).select("price"))
+
+
 @pytest.mark.parametrize(
     "job, module, name",
     [
         (marts.build_detail_table, marts, "clean_events_by_day"),
+        (dashboard.range_overview, dashboard, "clean_events_by"),
+        (detail.drop_invalid_prices, C, "distinct_event_prices"),
     ],
 )
 def test_jobs_start_from_arranged_rows(spark, root01, monkeypatch, job, module, name):
