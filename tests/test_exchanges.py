@@ -45,6 +45,7 @@ def test_prices_of_distinct_rows(raw):
     "job, module, name",
     [
         (marts.build_detail_table, marts, "clean_events_by_day"),
+        (loads.quarantine_load, loads, "clean_events_by_day"),
         (dashboard.range_overview, dashboard, "clean_events_by"),
         (detail.drop_invalid_prices, C, "distinct_event_prices"),
     ],
