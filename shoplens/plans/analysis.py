@@ -639,7 +639,7 @@ FROM detail WHERE dt IS NOT NULL GROUP BY dt, user_id
 
 def product_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Write the product-day summary table, one folder per day."""
-    return write_table(M.product_daily_stats(detail_events(spark, root)), "product_daily_stats", ["dt"])
+    return write_table(M.product_daily_stats(C.clean_events_by(raw_events(spark, root), "dt", "product_id"), arranged=True), "product_daily_stats", ["dt"])
 
 
 PRODUCT_DAILY_STATS_SQL = with_detail(

@@ -41,6 +41,11 @@ def test_prices_of_distinct_rows(raw):
     assert rows(C.distinct_event_prices(raw)) == rows(C.clean_events(raw).select("price"))
 
 
+def test_grouping_arranged_rows_exchanges_nothing_more(raw):
+    assert exchanges(M.product_daily_stats(C.clean_events_by(raw, "dt", "product_id"), arranged=True)) == 1
+    assert exchanges(ranges.daily_sketches(C.clean_events_by(raw, "dt", "brand"))) == 1
+
+
 @pytest.mark.parametrize("change", [cap_prices, flag_price_outliers])
 def test_price_limit_shares_the_exchange_of_the_rows(spark, root01, change):
     df = change(detail_events(spark, root01))
@@ -53,6 +58,7 @@ def test_price_limit_shares_the_exchange_of_the_rows(spark, root01, change):
     [
         (marts.build_detail_table, marts, "clean_events_by_day"),
         (loads.quarantine_load, loads, "clean_events_by_day"),
+        (analysis.product_daily_stats, C, "clean_events_by"),
         (dashboard.range_overview, dashboard, "clean_events_by"),
         (detail.drop_invalid_prices, C, "distinct_event_prices"),
     ],
