@@ -37,6 +37,13 @@ def test_arranged_rows_are_the_detail_rows(raw, arrange):
     assert exchanges(arrange(raw)) == 1
 
 
+def test_new_events_are_found_in_one_exchange(raw):
+    stored = C.parse_and_flag(raw.where("event_type = 'view'"))
+    new = C.new_events_by_day(raw, stored)
+    assert rows(new) == rows(C.clean_events(raw).where("event_type IS DISTINCT FROM 'view'")) and new.count() > 0
+    assert exchanges(new) == 1
+
+
 def test_prices_of_distinct_rows(raw):
     assert rows(C.distinct_event_prices(raw)) == rows(C.clean_events(raw).select("price"))
 
