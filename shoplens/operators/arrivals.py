@@ -6,21 +6,34 @@ with its time text, type and user, and the earliest one tells when they arrived.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import number_or_null, ratio, utc_date
+from shoplens.functions.columns import number_or_null, parse_event_time, ratio, utc_date
+from shoplens.operators.clean import parse_distinct, with_day
 
 RECEIPT_KEYS = ["event_time", "event_type", "user_id"]
 
 
 def with_arrival(ev: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Add ``arrived_on``, the UTC day an event was first received; NULL without a receipt."""
-    first = receipts.groupBy(*RECEIPT_KEYS).agg(F.min("received_at").alias("received_at"))
-    same = functools.reduce(Column.__and__, [F.col(f"ev.{c}").eqNullSafe(F.col(f"first.{c}")) for c in RECEIPT_KEYS])
-    return ev.alias("ev").join(first.alias("first"), same, "left").select("ev.*", utc_date("first.received_at").alias("arrived_on"))
+    """Add ``arrived_on``, the UTC day an event was first received; NULL without a receipt.
+
+    Receipts take part in the one exchange of the events, so no join is needed. The
+    result lies together by ``dt``.
+    """
+    keys = ["dt", "user_id", "event_time", "event_type"]
+    received = receipts.select(*RECEIPT_KEYS, utc_date(parse_event_time("event_time")).alias("dt"), "received_at", F.lit(False).alias("is_event"))
+    rows = ev.withColumn("is_event", F.lit(True)).unionByName(received, allowMissingColumns=True).repartitionByRange(*keys)
+    first = F.min("received_at").over(Window.partitionBy(*keys))
+    return rows.withColumn("arrived_on", utc_date(first)).where("is_event").select(*ev.columns, "arrived_on")
+
+
+def arrived_events(raw: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The detail rows of ``raw`` as :func:`with_arrival` returns them, in the same single exchange.
+
+    Copies of an event have its arrival too, so they can go after it is known.
+    """
+    return parse_distinct(with_arrival(with_day(raw), receipts).dropDuplicates(), "arrived_on")
 
 
 def day_completeness(arrivals: DataFrame, last: int = 21) -> DataFrame:

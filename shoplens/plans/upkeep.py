@@ -18,7 +18,7 @@ from shoplens.operators.metrics import product_daily_stats, user_daily_stats
 from shoplens.operators.quality import metric_checks
 from shoplens.operators.retention import retention_counts
 from shoplens.operators.rfm import rfm_metrics, score_and_segment
-from shoplens.plans.common import detail_events, with_detail
+from shoplens.plans.common import raw_events, with_detail
 from shoplens.plans.marts import read_detail_table
 from shoplens.session import cut_lineage
 from shoplens.sources.compact import erase_rows
@@ -33,7 +33,7 @@ RELEASED_MARTS = ("funnel_stats", "user_retention", "user_rfm")
 
 def day_completeness(spark: SparkSession, root: str) -> DataFrame:
     """How each day's figures grow while late rows arrive, to decide when a day is final."""
-    return arrivals.day_completeness(arrivals.with_arrival(detail_events(spark, root), read_table(spark, root, "event_receipts")))
+    return arrivals.day_completeness(arrivals.arrived_events(raw_events(spark, root), read_table(spark, root, "event_receipts")))
 
 
 # Detail rows with the UTC day of their first receipt.
@@ -58,9 +58,12 @@ FROM timed GROUP BY dt, days_after
 )
 
 
-def start_summaries(ev: DataFrame, warehouse: str) -> None:
-    """Write the detail table, its daily summaries and the retention mart below ``warehouse``."""
-    partitioned_sink(ev, f"{warehouse}/detail")
+def start_summaries(ev: DataFrame, warehouse: str, arranged: bool = False) -> None:
+    """Write the detail table, its daily summaries and the retention mart below ``warehouse``.
+
+    ``arranged`` says that the rows already lie together by day.
+    """
+    partitioned_sink(ev, f"{warehouse}/detail", arranged=arranged)
     stored = read_detail_table(ev.sparkSession, f"{warehouse}/detail")
     for name, summary in DAILY_TABLES.items():
         partitioned_sink(summary(stored), f"{warehouse}/{name}")

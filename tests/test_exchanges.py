@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import clean as C
 from shoplens.operators import metrics as M
 from shoplens.operators import ranges
+from shoplens.operators.arrivals import arrived_events
 from shoplens.operators.prices import cap_prices, flag_price_outliers
 from shoplens.plans import analysis, dashboard, detail, loads, marts
 from shoplens.plans.common import detail_events, raw_events
@@ -44,6 +45,17 @@ def test_new_events_are_found_in_one_exchange(raw):
     assert exchanges(new) == 1
 
 
+def test_arrivals_are_found_in_the_exchange_of_the_rows(spark, raw):
+    # Made-up receipts: events received twice, one with neither time nor user, and one of an event that is not in the log.
+    sent = raw.select("event_time", "event_type", "user_id").where("event_type = 'view'")
+    times = F.explode(F.array(*[F.lit(t).cast("timestamp") for t in ("2020-02-02 10:00:00", "2020-02-01 23:59:59")])).alias("received_at")
+    unknown = spark.createDataFrame([(None, "view", None), ("2020-01-01 00:00:00 UTC", "view", 404)], sent.schema)
+    got = arrived_events(raw, sent.unionByName(unknown).select("*", times))
+    day = F.when(F.col("event_type") == "view", F.lit("2020-02-01").cast("date"))
+    assert rows(got) == rows(C.clean_events(raw).withColumn("arrived_on", day))
+    assert exchanges(got) == 1
+
+
 def test_prices_of_distinct_rows(raw):
     assert rows(C.distinct_event_prices(raw)) == rows(C.clean_events(raw).select("price"))
 
