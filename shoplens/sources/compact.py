@@ -24,6 +24,8 @@ from shoplens.session import cut_lineage
 from shoplens.sources.files import parquet_sink
 
 FILE_BYTES = 128 << 20
+#: So many users to erase are sent to every task, so that the rows of tables stay where they are.
+FEW_USERS = 1_000_000
 LOG_SCHEMA = "at long, folder string, done boolean"
 
 
@@ -33,13 +35,21 @@ def partition_files(table: DataFrame, by: str = "dt") -> DataFrame:
     return files.groupBy(by).agg(F.sum("n").alias("row_count"), F.count("*").cast("int").alias("files"), F.sum("size").alias("bytes"))
 
 
+def _replace(rows: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions of ``rows``; each task writes a file for every partition it has rows of.
+
+    Files are of one row group, unless they are far too large, so that one task reads all of a file again.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.block.size", 2 * FILE_BYTES)
+    writer.partitionBy(by).parquet(path)
+
+
 def _write(rows: DataFrame, path: str, by: str, most: dict[_dt.date | None, int]) -> None:
     """Replace the partitions ``most`` names, with at most so many files each."""
     limits = F.broadcast(rows.sparkSession.createDataFrame(list(most.items()), f"day {rows.schema[by].dataType.simpleString()}, most int"))
     spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != by]), F.col("most"))
-    dealt = rows.join(limits, F.col(by).eqNullSafe(F.col("day"))).withColumn("file_no", spread)
-    dealt = dealt.repartition(sum(most.values()), by, "file_no").select(*rows.columns)
-    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    dealt = rows.join(limits, F.col(by).eqNullSafe(F.col("day"))).select(*rows.columns, spread.alias("file_no"))
+    _replace(dealt.repartition(sum(most.values()), by, "file_no").select(*rows.columns), path, by)
 
 
 def _note(spark: SparkSession, path: str, folder: str, done: bool) -> None:
@@ -48,9 +58,16 @@ def _note(spark: SparkSession, path: str, folder: str, done: bool) -> None:
 
 
 def _finish(spark: SparkSession, path: str, folder: str, by: str) -> None:
-    """Move a complete copy into the table; doing so twice gives the same table."""
+    """Move a complete copy into the table; doing so twice gives the same table.
+
+    The rows already lie in the right files, so they are written as they are read.
+    """
     copy = spark.read.parquet(f"{path}/_compaction/{folder}")
-    _write(copy, path, by, {r[by]: r["files"] for r in partition_files(copy, by).collect()})
+    layout = partition_files(copy, by).collect()
+    if all(r["bytes"] <= r["files"] * FILE_BYTES for r in layout):
+        _replace(copy, path, by)
+    else:
+        _write(copy, path, by, {r[by]: r["files"] for r in layout})
     _note(spark, path, folder, done=True)
     _empty(copy, f"{path}/_compaction/{folder}")
 
@@ -120,6 +137,8 @@ def erase_rows(users: DataFrame, path: str, by: str = "dt") -> DataFrame:
     behind are emptied too, so no file below ``path`` holds an erased row.
     """
     spark, path = users.sparkSession, path.rstrip("/")
+    few = users.count() <= FEW_USERS
+    users = F.broadcast(users) if few else users
     finish_stopped(spark, path, by)
     spark.catalog.refreshByPath(path)
     table = spark.read.parquet(path)
@@ -127,7 +146,7 @@ def erase_rows(users: DataFrame, path: str, by: str = "dt") -> DataFrame:
     held = {r[by] for r in table.join(users, "user_id", "left_semi").select(by).distinct().collect()}
     if held:
         affected = table.where(_in_partitions(by, held))
-        sizes = {r[by]: r["bytes"] for r in partition_files(affected, by).collect()}
+        sizes = {} if few else {r[by]: r["bytes"] for r in partition_files(affected, by).collect()}
         kept = affected.join(users, "user_id", "left_anti").select(*table.columns)
         remaining = {r[by] for r in kept.select(by).distinct().collect()}
         # A partition of nothing but erased rows has no copy to be replaced from; its folder gets an empty file.
@@ -137,7 +156,11 @@ def erase_rows(users: DataFrame, path: str, by: str = "dt") -> DataFrame:
             _empty(table.drop(by), urllib.parse.unquote(file["folder"]))
         if remaining:
             folder = f"copy-{uuid.uuid4().hex}"
-            _write(kept.where(_in_partitions(by, remaining)), f"{path}/_compaction/{folder}", by, {v: -(-sizes[v] // FILE_BYTES) for v in remaining})
+            rest = kept.where(_in_partitions(by, remaining))
+            if few:
+                _replace(rest, f"{path}/_compaction/{folder}", by)
+            else:
+                _write(rest, f"{path}/_compaction/{folder}", by, {v: -(-sizes[v] // FILE_BYTES) for v in remaining})
             _note(spark, path, folder, done=False)
             _finish(spark, path, folder, by)
         spark.catalog.refreshByPath(path)

@@ -112,6 +112,18 @@ def test_erased_users_are_in_no_file(spark, tmp_path, monkeypatch, stopped):
     assert again.agg(F.sum("removed_rows")).first()[0] == 0
 
 
+def test_partitions_are_rewritten_with_one_exchange_at_most(spark, tmp_path, monkeypatch):
+    path, dealt, real = str(tmp_path / "detail"), [], compact._write
+    monkeypatch.setattr(compact, "_write", lambda *a: dealt.append(a[1]) or real(*a))
+    ev = clean_events(golden_raw(spark)).cache()
+    ev.repartition(4).write.partitionBy("dt").parquet(path)
+    assert {r.files_after for r in compact.compact_table(spark, path).collect()} == {1} and len(dealt) == 1
+    assert rows(read_detail_table(spark, path)) == rows(ev)
+    user = spark.createDataFrame([(1,)], "user_id long")
+    assert compact.erase_rows(user, path).first().removed == ev.where("user_id = 1").count() and len(dealt) == 1
+    assert rows(read_detail_table(spark, path)) == rows(ev.where("user_id IS DISTINCT FROM 1"))
+
+
 def test_feed_delays_do_not_depend_on_batches(spark, tmp_path, root01):
     receipts = read_table(spark, root01, "event_receipts")
     columns = ["hour", "deliveries", "untimed", "max_delay", "p50_delay", "p99_delay"]
