@@ -80,6 +80,7 @@ def test_price_limit_shares_the_exchange_of_the_rows(spark, root01, change):
         (analysis.product_daily_stats, C, "clean_events_by"),
         (dashboard.range_overview, dashboard, "clean_events_by"),
         (dashboard.overview_mart, dashboard, "clean_events_by_day"),
+        (dashboard.crawler_filter, dashboard, "clean_events_by_day"),
         (detail.drop_invalid_prices, C, "distinct_event_prices"),
     ],
 )
