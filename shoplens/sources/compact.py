@@ -11,6 +11,7 @@ same days. Copies are emptied once they are no longer needed.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import time
 import urllib.parse
 import uuid
@@ -26,6 +27,8 @@ from shoplens.sources.files import parquet_sink
 FILE_BYTES = 128 << 20
 #: So many users to erase are sent to every task, so that the rows of tables stay where they are.
 FEW_USERS = 1_000_000
+#: So many partitions are merged by one job.
+AT_ONCE = 200
 LOG_SCHEMA = "at long, folder string, done boolean"
 
 
@@ -44,8 +47,29 @@ def _replace(rows: DataFrame, path: str, by: str) -> None:
     writer.partitionBy(by).parquet(path)
 
 
-def _write(rows: DataFrame, path: str, by: str, most: dict[_dt.date | None, int]) -> None:
-    """Replace the partitions ``most`` names, with at most so many files each."""
+def _merge(table: DataFrame, path: str, by: str, most: dict[_dt.date | None, int]) -> None:
+    """Replace the partitions ``most`` names by those of a stored ``table``, with at most so many files each.
+
+    The files of a partition are read by the tasks that write it, so no row is exchanged.
+    """
+    conf, key = table.sparkSession.conf, "spark.sql.unionOutputPartitioning"
+    before = conf.get(key)
+    conf.set(key, "false")  # or else partitions of one task each would all meet in one task
+    try:
+        for first in range(0, len(most), AT_ONCE):
+            some = list(most.items())[first : first + AT_ONCE]
+            _replace(functools.reduce(DataFrame.union, [table.where(_in_partitions(by, [value])).coalesce(n) for value, n in some]), path, by)
+    finally:
+        conf.set(key, before)
+
+
+def _write(rows: DataFrame, path: str, by: str, most: dict[_dt.date | None, int], stored: bool = False) -> None:
+    """Replace the partitions ``most`` names, with at most so many files each.
+
+    ``stored`` says that ``rows`` are a table as read from its files.
+    """
+    if stored:
+        return _merge(rows, path, by, most)
     limits = F.broadcast(rows.sparkSession.createDataFrame(list(most.items()), f"day {rows.schema[by].dataType.simpleString()}, most int"))
     spread = F.pmod(F.xxhash64(*[c for c in rows.columns if c != by]), F.col("most"))
     dealt = rows.join(limits, F.col(by).eqNullSafe(F.col("day"))).select(*rows.columns, spread.alias("file_no"))
@@ -60,14 +84,10 @@ def _note(spark: SparkSession, path: str, folder: str, done: bool) -> None:
 def _finish(spark: SparkSession, path: str, folder: str, by: str) -> None:
     """Move a complete copy into the table; doing so twice gives the same table.
 
-    The rows already lie in the right files, so they are written as they are read.
+    No partition gets more files than it has in the copy.
     """
     copy = spark.read.parquet(f"{path}/_compaction/{folder}")
-    layout = partition_files(copy, by).collect()
-    if all(r["bytes"] <= r["files"] * FILE_BYTES for r in layout):
-        _replace(copy, path, by)
-    else:
-        _write(copy, path, by, {r[by]: r["files"] for r in layout})
+    _merge(copy, path, by, {r[by]: r["files"] for r in partition_files(copy, by).collect()})
     _note(spark, path, folder, done=True)
     _empty(copy, f"{path}/_compaction/{folder}")
 
@@ -117,7 +137,7 @@ def compact_table(spark: SparkSession, path: str, by: str = "dt", file_bytes: in
         if not most:
             break
         folder = f"copy-{uuid.uuid4().hex}"
-        _write(spark.read.parquet(path).where(_in_partitions(by, most)), f"{path}/_compaction/{folder}", by, most)
+        _write(spark.read.parquet(path), f"{path}/_compaction/{folder}", by, most, True)
         copied = {r[by]: r["row_count"] for r in partition_files(spark.read.parquet(f"{path}/_compaction/{folder}"), by).collect()}
         if copied != {day: now[day]["row_count"] for day in most}:
             raise RuntimeError(f"{path} changed while its files were being merged; nothing was replaced")

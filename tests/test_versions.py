@@ -109,3 +109,13 @@ def test_a_stop_while_replacing_loses_nothing(spark, tmp_path, monkeypatch):
     assert dt.date(2019, 12, 29) not in {r.dt for r in spark.read.parquet(path).collect()}
     compact.compact_table(spark, path)
     assert rows(spark.read.parquet(path)) == before
+
+
+def test_merging_exchanges_no_rows_and_spreads_partitions(spark, tmp_path, monkeypatch):
+    path, plans, real = str(tmp_path / "t"), [], compact._replace
+    monkeypatch.setattr(compact, "_replace", lambda rows, *a: plans.append((rows._jdf.queryExecution().toString(), rows.rdd.getNumPartitions())) or real(rows, *a))
+    before = rows(scattered(spark, path))
+    merged = compact.compact_table(spark, path).where("files_after < files_before").count()
+    assert merged > 1 and len(plans) == 2  # the copy, and the table from it
+    assert all("Exchange" not in plan and tasks == merged for plan, tasks in plans)
+    assert rows(spark.read.parquet(path)) == before
