@@ -90,6 +90,16 @@ def detail_checks(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str
     return _check_rows(one, list(conds))
 
 
+def user_checks(ev: DataFrame) -> DataFrame:
+    """The checks of :func:`metric_checks` that compare counts of users, without its daily rates."""
+    counts = ev.agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("event_type") == "view").alias("pv"),
+        F.count_distinct(F.when(F.col("event_type") == "purchase", F.col("user_id"))).alias("buyers"),
+    ).select((F.col("users") - F.col("pv")).alias("uv_not_above_pv"), (F.col("buyers") - F.col("users")).alias("buyers_not_above_users"))
+    return _check_rows(counts, ["uv_not_above_pv", "buyers_not_above_users"], passed_when_zero=False)
+
+
 def metric_checks(ev: DataFrame) -> DataFrame:
     """Sanity checks of derived metrics.
 
@@ -105,12 +115,7 @@ def metric_checks(ev: DataFrame) -> DataFrame:
     out_of_range = rates.agg(bad.alias("observed")).select(
         F.lit("conversion_rate_in_range").alias("check_name"), F.col("observed").cast("double")
     ).withColumn("passed", F.col("observed") == 0)
-    counts = ev.agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_if(F.col("event_type") == "view").alias("pv"),
-        F.count_distinct(F.when(F.col("event_type") == "purchase", F.col("user_id"))).alias("buyers"),
-    ).select((F.col("users") - F.col("pv")).alias("uv_not_above_pv"), (F.col("buyers") - F.col("users")).alias("buyers_not_above_users"))
-    return out_of_range.unionByName(_check_rows(counts, ["uv_not_above_pv", "buyers_not_above_users"], passed_when_zero=False))
+    return out_of_range.unionByName(user_checks(ev))
 
 
 def missing_dates(ev: DataFrame, start: str | _dt.date = DEFAULT_START, end: str | _dt.date = DEFAULT_END) -> DataFrame:

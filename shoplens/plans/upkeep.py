@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import arrivals
 from shoplens.operators.funnel import funnel_rates, funnel_stats, top_brands
 from shoplens.operators.metrics import product_daily_stats, user_daily_stats
-from shoplens.operators.quality import metric_checks
+from shoplens.operators.quality import user_checks
 from shoplens.operators.retention import retention_counts
 from shoplens.operators.rfm import rfm_metrics, score_and_segment
 from shoplens.plans.common import raw_events, with_detail
@@ -104,7 +104,7 @@ def failed_release_checks(ev: DataFrame) -> list[str]:
     """Names of the metric checks that speak against releasing marts made from ``ev``."""
     rates = funnel_rates(ev).select("view_to_cart", "cart_to_purchase", "view_to_purchase").first()
     failed = [] if all(r is None or 0 <= r <= 1 for r in rates) else ["rates_in_range"]
-    passed = {r["check_name"]: r["passed"] for r in metric_checks(ev).collect()}
+    passed = {r["check_name"]: r["passed"] for r in user_checks(ev).collect()}
     return failed + [name for name in ("uv_not_above_pv", "buyers_not_above_users") if not passed[name]]
 
 

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import arrivals, crawlers, demand
+from shoplens.operators import arrivals, crawlers, demand, quality
 from shoplens.operators.clean import clean_events
 from shoplens.operators.metrics import product_daily_stats, user_daily_stats
 from shoplens.operators.retention import retention_counts
@@ -79,6 +79,13 @@ def test_marts_are_released_together_or_not_at_all(spark, tmp_path):
     assert rows(read_current(spark, base, "user_retention")) == rows(retention_counts(views))
 
 
+def test_release_checks_compute_no_daily_rates(spark, monkeypatch):
+    monkeypatch.setattr(quality, "daily_conversion_rates", lambda *_: pytest.fail("a release is not judged by daily rates"))
+    ev = clean_events(golden_raw(spark))
+    assert upkeep.failed_release_checks(ev.where("event_type = 'view'")) == []
+    assert upkeep.failed_release_checks(ev.where("event_type = 'purchase'")) == ["uv_not_above_pv"]
+
+
 def files_holding(folder, user):
     found = []
     for at, _, names in os.walk(folder):
